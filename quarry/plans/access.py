@@ -219,6 +219,10 @@ def late_dropped_window_counts_query(spark: SparkSession, tables_dir: str) -> Da
     return late_dropped_window_counts(_lines(spark, tables_dir))
 
 
+def late_drop_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_drop_summary(_lines(spark, tables_dir))
+
+
 def host_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_clusters(_records(spark, tables_dir))
 
@@ -304,3 +308,13 @@ m AS (SELECT batch, max(max_ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PREC
 k AS (SELECT {_bucket_sql('ts', 100)} AS window_start FROM r JOIN m USING (batch)
       WHERE watermark IS NULL OR {_bucket_sql('ts', 100)} + INTERVAL 100 SECOND > watermark)
 SELECT window_start, count(*) AS requests FROM k GROUP BY 1"""
+
+ACCESS_LATE_DROP_COUNTS_SQL = f"""
+WITH r AS (SELECT ts, CAST(floor(epoch_us(CAST(arrived_at AS TIMESTAMP)) / 100000000) AS BIGINT) AS batch
+           FROM ({_PARSED_SQL}) WHERE g IS NOT NULL AND ts IS NOT NULL),
+b AS (SELECT batch, max(ts) AS max_ts FROM r GROUP BY batch),
+m AS (SELECT batch, max(max_ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 10 MINUTE AS watermark FROM b),
+f AS (SELECT coalesce({_bucket_sql('ts', 100)} + INTERVAL 100 SECOND <= watermark, false) AS dropped
+      FROM r JOIN m USING (batch))
+SELECT count(*) FILTER (WHERE NOT dropped) AS kept, count(*) FILTER (WHERE dropped) AS dropped FROM f"""

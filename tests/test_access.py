@@ -21,6 +21,7 @@ CASES = [
     (A.top_hosts_query, A.TOP_HOSTS_SQL),
     (A.status_counts_per_hour_query, A.STATUS_COUNTS_PER_HOUR_SQL),
     (A.late_dropped_window_counts_query, A.ACCESS_WINDOW_COUNTS_LATE_DROPPED_SQL),
+    (A.late_drop_counts_query, A.ACCESS_LATE_DROP_COUNTS_SQL),
 ]
 
 
