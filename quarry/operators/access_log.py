@@ -5,9 +5,9 @@ character and its bracketed time is a valid ``dd/MMM/yyyy:HH:mm:ss Z`` time; any
 may follow (the combined format's referrer and agent). Other lines are rejects and are
 kept aside unchanged. Text fields are kept exactly as written.
 
-The line is matched once and rewritten once: eight of the nine fields cannot contain a
-space, so the rewrite lists them first, space-separated, and puts the time text (which
-may contain spaces) last, where a split with a limit keeps it whole.
+The line is matched and rewritten in one pass: eight of the nine fields cannot contain
+a space, so the rewrite lists them first, space-separated, and puts the time text
+(which may contain spaces) last, where a split with a limit keeps it whole.
 """
 
 from __future__ import annotations
@@ -25,40 +25,64 @@ _REWRITE_PATTERN = "(?s)" + ACCESS_LINE_PATTERN + ".*"
 _REWRITE = "$1 $2 $3 $5 $6 $7 $8 $9 $4"
 
 
-def _record(value: Column) -> Column:
-    """The parsed record as a struct, or NULL for a reject."""
-    parts = F.split(F.regexp_replace(value, _REWRITE_PATTERN, _REWRITE), " ", 9)
-    ts = F.try_to_timestamp(F.get(parts, 8), F.lit(ACCESS_TIME_FORMAT))
+def _parsed(lines: DataFrame, value: str) -> DataFrame:
+    """Input columns plus ``_matched``, ``_parts`` (the nine field texts) and ``_ts``.
+
+    Each step is its own projection so that the regular expression runs once per line:
+    a matching line is rewritten (and always gets shorter, as the brackets and quotes
+    are dropped), a line that does not match comes back unchanged.
+    """
+    rewritten = lines.select("*", F.regexp_replace(F.col(value), _REWRITE_PATTERN, _REWRITE)
+                             .alias("_rewritten"))
+    split = rewritten.select(
+        *lines.columns,
+        (F.col("_rewritten") != F.col(value)).alias("_matched"),
+        F.split("_rewritten", " ", 9).alias("_parts"))
+    return split.select("*", F.try_to_timestamp(F.get("_parts", 8), F.lit(ACCESS_TIME_FORMAT))
+                        .alias("_ts"))
+
+
+def _is_record() -> Column:
+    return F.col("_matched") & F.col("_ts").isNotNull()
+
+
+def _record_fields() -> list[Column]:
+    parts = F.col("_parts")
     size = F.get(parts, 7)
-    record = F.struct(
-        F.get(parts, 0).alias("host"),
-        F.get(parts, 1).alias("ident"),
-        F.get(parts, 2).alias("user_name"),
-        ts.alias("ts"),
-        F.get(parts, 3).alias("method"),
-        F.get(parts, 4).alias("endpoint"),
-        F.get(parts, 5).alias("protocol"),
-        F.get(parts, 6).cast("int").alias("status"),
-        F.when(size != "-", size.try_cast("bigint")).alias("bytes"))
-    return F.when(value.rlike(ACCESS_LINE_PATTERN) & ts.isNotNull(), record)
+    return [F.get(parts, 0).alias("host"),
+            F.get(parts, 1).alias("ident"),
+            F.get(parts, 2).alias("user_name"),
+            F.col("_ts").alias("ts"),
+            F.get(parts, 3).alias("method"),
+            F.get(parts, 4).alias("endpoint"),
+            F.get(parts, 5).alias("protocol"),
+            F.get(parts, 6).cast("int").alias("status"),
+            F.when(size != "-", size.try_cast("bigint")).alias("bytes")]
 
 
 def with_record(lines: DataFrame, value: str = "value") -> DataFrame:
     """All input columns plus ``record`` (NULL when the line is a reject)."""
-    return lines.select("*", _record(F.col(value)).alias("record"))
+    parsed = _parsed(lines, value)
+    return parsed.select(*lines.columns,
+                         F.when(_is_record(), F.struct(*_record_fields())).alias("record"))
 
 
 def access_records(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """The nine record fields of every parsable line (plus any ``keep`` columns)."""
-    parsed = with_record(lines, value)
-    return parsed.filter(F.col("record").isNotNull()).select(
-        *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS], *keep)
+    """The nine record fields of every parsable line (plus any ``keep`` columns).
+
+    Records are emitted by a generator (one row for a record, none for a reject), so
+    the optimizer has no filter to push below the parsing and evaluate twice.
+    """
+    parsed = _parsed(lines, value)
+    row = F.struct(*_record_fields(), *[F.col(k) for k in keep])
+    return parsed.select(F.inline(F.when(_is_record(), F.array(row))))
 
 
 def access_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """The lines that are not records, with all their columns unchanged."""
-    parsed = with_record(lines, value)
-    return parsed.filter(F.col("record").isNull()).drop("record")
+    parsed = _parsed(lines, value)
+    row = F.struct(*[F.col(c) for c in lines.columns])
+    return parsed.select(F.inline(F.when(~_is_record() | _is_record().isNull(), F.array(row))))
 
 
 def byte_stats() -> list[Column]:

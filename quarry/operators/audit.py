@@ -41,9 +41,14 @@ def record_fields(matched: Column) -> list[Column]:
 
 
 def audit_records(messages: DataFrame, keep=("partition", "offset", "timestamp")) -> DataFrame:
-    """One record per matching message, with the ``keep`` columns of its message."""
+    """One record per matching message, with the ``keep`` columns of its message.
+
+    Records are emitted by a generator (one row per match, none otherwise) over a
+    projection holding the match, so the pattern runs once per message.
+    """
     matched = messages.select(*keep, first_match(F.col("value")).alias("_match"))
-    return matched.filter(F.col("_match") != "").select(*keep, *record_fields(F.col("_match")))
+    row = F.struct(*[F.col(k) for k in keep], *record_fields(F.col("_match")))
+    return matched.select(F.inline(F.when(F.col("_match") != "", F.array(row))))
 
 
 def matching_messages(messages: DataFrame) -> DataFrame:

@@ -14,29 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import checkpoint_root
+
 
 def distinct_estimates(df: DataFrame, families: Mapping[str, Sequence[str]],
-                       exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+                       exact_below: int = 1000, rsd: float = 0.015) -> DataFrame:
     """One row with an estimated distinct count per family of key columns.
 
-    A first pass computes HyperLogLog++ estimates (relative standard deviation ``rsd``)
-    of the 64-bit hash of each key; they depend only on the set of keys, not on row
-    order or partitioning. A family whose estimate is small enough that its exact count
-    may lie below ``exact_below`` is then counted exactly, which is cheap because its
-    key set is small; the others keep the estimate.
+    One pass computes HyperLogLog++ estimates (relative standard deviation ``rsd``) of
+    the 64-bit hash of each key. HyperLogLog++ keeps the largest register values, so the
+    estimates depend only on the set of keys, not on row order or partitioning. A
+    family whose estimate is small enough that its exact count may lie below
+    ``exact_below`` is counted exactly instead (a scalar subquery, cheap because its key
+    set is small); the other columns come from the stored one-row first pass.
     """
+    checkpoint_root(df.sparkSession)
     first = df.agg(*[
         F.approx_count_distinct(F.xxhash64(*cols), rsd).alias(name)
-        for name, cols in families.items()]).first()
+        for name, cols in families.items()]).checkpoint()
+    values = first.first()
     # 10 standard deviations above the cut-off: an exact count below it cannot hide here.
     margin = exact_below * (1 + 10 * rsd) + 10
     columns = []
     for name, cols in families.items():
-        if first[name] <= margin:
-            columns.append(F.count_distinct(*[F.col(c) for c in cols]).alias(name))
+        if values[name] <= margin:
+            exact = df.agg(F.count_distinct(*[F.col(c) for c in cols])).scalar()
+            columns.append(exact.alias(name))
         else:
-            columns.append(F.approx_count_distinct(F.xxhash64(*cols), rsd).alias(name))
-    return df.agg(*columns)
+            columns.append(F.col(name))
+    return first.select(*columns)
 
 
 def _misra_gries(keys: list[str], capacity: int):

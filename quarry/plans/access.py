@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import access_log as L
 from quarry.operators.counting import count_by, top_k
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 WINDOW = "100 seconds"
@@ -127,11 +128,14 @@ def host_clusters(records: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     (distinct endpoints per request), error, not-modified and non-GET shares, and the log
     of the mean size. Crawlers stand out by volume, rate and spread; failing or probing
     clients by their error share. ``cluster`` is ordered by mean volume (0 = busiest).
+    The per-host profile table (one row per host) is checkpointed once, so the k-means
+    iterations read it instead of re-parsing the log.
     """
+    checkpoint_root(records.sparkSession)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    profiles = host_profiles(records).select(
+    profiles = host_profiles(records).checkpoint().select(
         "host", "requests", "endpoints", "active_hours", "error_share", "not_modified_share",
         "non_get_share", "mean_bytes",
         F.log1p("requests").alias("f_volume"),
