@@ -43,6 +43,7 @@ def adjacency_fields(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def _parsed(lines: DataFrame, value: str) -> DataFrame:
+    """Input columns plus ``_valid``, ``_page_id`` and ``_outlinks`` (NULL for rejects)."""
     v = F.col(value)
     source_text = trim_space_tab(_first_field(v))
     valid = (F.instr(v, ":") > 0) & source_text.rlike(DIGITS)
@@ -51,16 +52,20 @@ def _parsed(lines: DataFrame, value: str) -> DataFrame:
                           lambda t: t.try_cast("bigint"))
     return lines.select(
         "*",
-        valid.alias("_valid"),
+        F.coalesce(valid, F.lit(False)).alias("_valid"),
         F.when(valid, source_text.try_cast("bigint")).alias("_page_id"),
         F.when(valid, targets).alias("_outlinks"))
 
 
 def parse_adjacency(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Valid lines as ``page_id BIGINT, outlinks ARRAY<BIGINT>`` (line order, repeats kept)."""
+    """Valid lines as ``page_id BIGINT, outlinks ARRAY<BIGINT>`` (line order, repeats kept).
+
+    Valid lines are emitted by a generator rather than a filter, so the line is parsed
+    once: a filter would be pushed below the parsing and evaluate it a second time.
+    """
     parsed = _parsed(lines, value)
-    return parsed.filter("_valid").select(F.col("_page_id").alias("page_id"),
-                                          F.col("_outlinks").alias("outlinks"))
+    row = F.struct(F.col("_page_id").alias("page_id"), F.col("_outlinks").alias("outlinks"))
+    return parsed.select(F.inline(F.when(F.col("_valid"), F.array(row))))
 
 
 def adjacency_rejects(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -5,7 +5,9 @@ The graph's nodes are the titled ids 0..N-1 and its arcs are the distinct
 included). Every loop is a sequence of DataFrame joins and aggregations; each round's
 state is cut from its lineage with a reliable checkpoint (or written as a table) in the
 shared checkpoint folder, so plans stay short and a lost executor recomputes one round
-at most. The driver only reads one number per round to decide when to stop.
+at most. The driver only reads one number per round to decide when to stop. Joins on
+node ids are left to adaptive execution, which splits the oversized partitions that hub
+pages (nodes with a large share of all arcs) would otherwise put into one task.
 """
 
 from __future__ import annotations
@@ -62,8 +64,9 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
     """Damped power iteration; the rank of nodes without arcs is spread evenly.
 
     Each step: r'(p) = (1-d)/N + d * (sum of r(q)/out(q) over arcs q->p + D/N), where D
-    is the total rank of nodes without arcs. The weighted arcs are partitioned by source
-    once and reused by every step.
+    is the total rank of nodes without arcs. The weighted arcs are computed once and
+    checkpointed; each step joins them with the ranks on the source, where adaptive
+    execution splits the partition of a source with very many arcs.
     """
     checkpoint_root(spark)
     if node_count == 0:
@@ -72,7 +75,7 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
     out_deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = (arcs.join(out_deg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .repartition("src").checkpoint())
+                .checkpoint())
     nodes = (_nodes(spark, node_count)
              .join(out_deg.select(F.col("src").alias("page_id")), "page_id", "left_semi")
              .select("page_id", F.lit(True).alias("has_out")))
@@ -106,7 +109,7 @@ def components(spark: SparkSession, node_count: int, arcs: DataFrame) -> DataFra
             .select("src", "dst")
             .unionByName(arcs.filter(F.col("src") != F.col("dst"))
                          .select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().repartition("src").checkpoint())
+            .distinct().checkpoint())
     labels = _nodes(spark, node_count).select("page_id", F.col("page_id").alias("component")).checkpoint()
     changed = labels
     while True:
@@ -133,7 +136,7 @@ def reachable(spark: SparkSession, node_count: int, arcs: DataFrame, source: int
     out = fresh_dir(spark, "reachable")
     if not 0 <= source < node_count:
         return spark.createDataFrame([], "page_id BIGINT, hops INT")
-    by_src = arcs.repartition("src").checkpoint()
+    by_src = arcs.checkpoint()
     frontier = _nodes(spark, node_count).filter(F.col("page_id") == source)
     frontier.select("page_id", F.lit(0).alias("hops")).write.parquet(out)
     hops = 0

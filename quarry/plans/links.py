@@ -54,16 +54,20 @@ def link_report(ids: DataFrame, adjacency: DataFrame) -> DataFrame:
 def page_degrees(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct outgoing and incoming links of every titled page (0 when none).
 
-    Out-links count untitled targets too. The distinct arcs are shuffled once; both
-    degree aggregations read that shuffle.
+    Out-links count untitled targets too. The distinct arcs are computed once; each arc
+    then yields one row for its source (an out-link) and one for its target (an
+    in-link), so both degrees come from a single aggregation and a single join.
     """
     arcs = A.distinct_arcs(edges)
-    out_deg = arcs.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("out_links"))
-    in_deg = arcs.groupBy(F.col("dst").alias("page_id")).agg(F.count(F.lit(1)).alias("in_links"))
-    return (ids.join(out_deg, "page_id", "left").join(in_deg, "page_id", "left")
+    ends = arcs.select(F.inline(F.array(
+        F.struct(F.col("src").alias("page_id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("dst").alias("page_id"), F.lit(0).alias("o"), F.lit(1).alias("i")))))
+    degrees = ends.groupBy("page_id").agg(F.sum("o").cast("bigint").alias("out_links"),
+                                          F.sum("i").cast("bigint").alias("in_links"))
+    return (ids.join(degrees, "page_id", "left")
             .select("page_id",
-                    F.coalesce("out_links", F.lit(0)).alias("out_links"),
-                    F.coalesce("in_links", F.lit(0)).alias("in_links")))
+                    F.coalesce("out_links", F.lit(0).cast("bigint")).alias("out_links"),
+                    F.coalesce("in_links", F.lit(0).cast("bigint")).alias("in_links")))
 
 
 def isolated_pages(ids: DataFrame, edges: DataFrame) -> DataFrame:
