@@ -38,6 +38,7 @@ def _partials(records: DataFrame, keys) -> DataFrame:
 
 
 def _merged(partials: DataFrame, keys) -> DataFrame:
+    """Final statistics from partial ones, including the average size."""
     total = F.sum("total_bytes")
     sized = F.sum("sized")
     return partials.groupBy(*keys).agg(
@@ -47,9 +48,37 @@ def _merged(partials: DataFrame, keys) -> DataFrame:
         F.when(sized > 0, total / sized).alias("avg_bytes"))
 
 
-def report_from_partials(spark: SparkSession, out: str) -> DataFrame:
-    """The report: one 'total' row and one 'window' row per window holding a record."""
+def _partials_since_compaction(spark: SparkSession, out: str, upto_batch: int | None) -> DataFrame:
+    """Partial statistics covering batches up to ``upto_batch`` (all when None).
+
+    They are the newest compacted base written for an earlier batch, plus the batch
+    partials written after it. Old partial folders are skipped by partition pruning.
+    """
     partials = read_batches(spark, os.path.join(out, "partials"), PARTIAL_SCHEMA)
+    if upto_batch is not None:
+        partials = partials.filter(F.col("batch_id") <= upto_batch)
+    compacted = read_batches(spark, os.path.join(out, "compacted"), PARTIAL_SCHEMA)
+    if upto_batch is not None:
+        compacted = compacted.filter(F.col("batch_id") < upto_batch)
+    base_id = compacted.agg(F.max("batch_id")).first()[0]
+    if base_id is None:
+        return partials.drop("batch_id")
+    base = compacted.filter(F.col("batch_id") == base_id).drop("batch_id")
+    return base.unionByName(partials.filter(F.col("batch_id") > base_id).drop("batch_id"))
+
+
+def _merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial statistics per window (NULL window = the all-time scope)."""
+    return partials.groupBy("window_start", "window_end").agg(
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("sized").cast("bigint").alias("sized"),
+        F.sum("total_bytes").cast("bigint").alias("total_bytes"),
+        F.min("min_bytes").alias("min_bytes"), F.max("max_bytes").alias("max_bytes"))
+
+
+def report_from_partials(spark: SparkSession, out: str, upto_batch: int | None = None) -> DataFrame:
+    """The report: one 'total' row and one 'window' row per window holding a record."""
+    partials = _partials_since_compaction(spark, out, upto_batch)
     windows = _merged(partials.filter(F.col("window_start").isNotNull()),
                       ["window_start", "window_end"]).select(F.lit("window").alias("scope"), "*")
     total = (_merged(partials.filter(F.col("window_start").isNull()), [])
@@ -60,8 +89,13 @@ def report_from_partials(spark: SparkSession, out: str) -> DataFrame:
     return total.unionByName(windows).select(*REPORT_COLUMNS)
 
 
-def access_report_job(lines: DataFrame, out: str):
-    """The whole access-log report job over a stream of ``value, arrived_at`` lines."""
+def access_report_job(lines: DataFrame, out: str, compact_every: int = 20):
+    """The whole access-log report job over a stream of ``value, arrived_at`` lines.
+
+    Every ``compact_every`` batches the partials are merged into a compacted base under
+    ``out/compacted/batch_id=N``, so rewriting the report reads a bounded number of
+    partial folders however long the stream runs.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = L.with_record(batch).persist()
@@ -77,7 +111,11 @@ def access_report_job(lines: DataFrame, out: str):
         finally:
             parsed.unpersist()
         spark = batch.sparkSession
-        report_from_partials(spark, out).write.mode("overwrite").parquet(os.path.join(out, "report"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            merged = _merge_partials(_partials_since_compaction(spark, out, batch_id))
+            write_batch(merged, os.path.join(out, "compacted"), batch_id)
+        (report_from_partials(spark, out, batch_id)
+         .write.mode("overwrite").parquet(os.path.join(out, "report")))
 
     return lines.writeStream.foreachBatch(per_batch)
 

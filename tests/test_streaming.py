@@ -110,3 +110,25 @@ def test_access_stats_streams(spark, sf001):
                   os.path.join(work, "c2"))
     assert_same_rows(SA.stats_overall(spark, os.path.join(work, "all")),
                      A.ACCESS_STATS_OVERALL_SQL, sf001)
+
+
+def test_access_report_with_compaction_and_restart(spark, sf001, scratch):
+    lines = spark.read.parquet(os.path.join(sf001, "access_lines.parquet"))
+    staged = os.path.join(scratch, "staged")
+    lines.repartitionByRange(6, "arrived_at").write.parquet(staged)
+    parts = sorted(p for p in os.listdir(staged) if p.startswith("part-"))
+    landing = os.path.join(scratch, "access.parquet")
+    os.makedirs(landing)
+    work = fresh_dir(spark, "report-compaction")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for group in (parts[:3], parts[3:]):
+        for name in group:
+            os.rename(os.path.join(staged, name), os.path.join(landing, name))
+        stream = stream_table(spark, scratch, "access", SA.LINES_SCHEMA, max_files_per_trigger=1)
+        run_available(SA.access_report_job(stream, out, compact_every=2), checkpoint)
+    assert len(os.listdir(os.path.join(out.replace("file:", ""), "compacted"))) >= 2
+    report = spark.read.parquet(os.path.join(out, "report"))
+    assert_same_rows(report, SA.ACCESS_REPORT_SQL, sf001)
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).drop("batch_id")
+    from quarry.plans import access as A
+    assert_same_rows(rejects.select("value", "arrived_at"), A.ACCESS_REJECTS_SQL, sf001)
