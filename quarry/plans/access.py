@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import access_log as L
 from quarry.operators.counting import count_by, top_k
 from quarry.session import checkpoint_root
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_for_parsing
 
 WINDOW = "100 seconds"
 HOUR = "1 hour"
@@ -160,7 +160,7 @@ def host_clusters(records: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 # ---------------------------------------------------------------- queries over stored tables
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_lines")
+    return spread_for_parsing(read_table(spark, tables_dir, "access_lines"))
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from quarry.functions.patterns import AUDIT_RECORD_PATTERN, MESSAGE_WORD_SEPARAT
 from quarry.operators import audit as AU
 from quarry.operators.counting import count_by
 from quarry.sources import broker as B
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_for_parsing
 
 INPUT_TOPIC = "input-topic"
 BATCH = "100 seconds"
@@ -81,7 +81,7 @@ def distinct_users_per_hour(records: DataFrame, lg_k: int = 14) -> DataFrame:
 # ---------------------------------------------------------------- queries over stored tables
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_records")
+    return spread_for_parsing(read_table(spark, tables_dir, "topic_records"))
 
 
 def audit_matching_query(spark: SparkSession, tables_dir: str) -> DataFrame:

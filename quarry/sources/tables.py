@@ -17,6 +17,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster's cores before CPU-heavy parsing.
+
+    A small table stored as one file or row group is scanned by one task, which would
+    then parse every line alone. When the scan has fewer partitions than the cluster
+    has cores, the rows are redistributed round-robin; large inputs, which already
+    scan in many tasks, are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the parquet table ``name`` as a file stream.

@@ -166,6 +166,26 @@ def hosts_per_hour(spark: SparkSession, out: str) -> DataFrame:
                          "window_start TIMESTAMP, requests BIGINT, hosts BIGINT")
 
 
+def with_arrival_time(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Stamp each line of a live stream with its arrival time (its micro-batch's time)."""
+    return lines.select(F.col(value).alias("value"), F.current_timestamp().alias("arrived_at"))
+
+
+def watermarked_window_counts_job(lines: DataFrame, out: str, delay: str = "10 minutes",
+                                  length: str = "100 seconds"):
+    """Event-time window counts that drop records arriving after the watermark passed.
+
+    Spark sets each micro-batch's watermark to the largest event time seen in earlier
+    batches minus ``delay`` and drops records whose window it has closed; open windows
+    keep updating and are upserted after every batch.
+    """
+    records = L.access_records(lines).withWatermark("ts", delay)
+    counts = records.groupBy(F.window("ts", length).alias("w")).agg(
+        F.count(F.lit(1)).alias("requests"))
+    return (counts.select(F.col("w.start").alias("window_start"), "requests")
+            .writeStream.outputMode("update").foreachBatch(batch_writer(out)))
+
+
 # ---------------------------------------------------------------- runs over stored lines
 
 def _replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,3 +219,33 @@ SELECT 'window', * FROM ({ACCESS_STATS_WINDOWED_SQL})"""
 
 
 ACCESS_REPORT_SQL = _report_sql()
+
+
+# ---------------------------------------------------------------- the command-line job
+
+def main(argv: list[str] | None = None) -> None:
+    import argparse
+
+    parser = argparse.ArgumentParser(description="All-time and per-window access-log report")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="folder receiving access-log text files")
+    source.add_argument("--socket", help="host:port sending access-log lines")
+    parser.add_argument("--out", required=True, help="result folder")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
+    parser.add_argument("--interval", default="100 seconds")
+    args = parser.parse_args(argv)
+    from quarry.session import build_session
+    from quarry.sources.broker import socket_stream
+    from quarry.streaming.folder import folder_lines
+    from quarry.streaming.runner import run_stream
+    spark = build_session("access-report")
+    if args.folder:
+        lines = with_arrival_time(folder_lines(spark, args.folder))
+    else:
+        host, port = args.socket.rsplit(":", 1)
+        lines = socket_stream(spark, host, int(port))
+    run_stream(access_report_job(lines, args.out), args.checkpoint, args.interval).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -132,3 +132,38 @@ def test_access_report_with_compaction_and_restart(spark, sf001, scratch):
     rejects = spark.read.parquet(os.path.join(out, "rejects")).drop("batch_id")
     from quarry.plans import access as A
     assert_same_rows(rejects.select("value", "arrived_at"), A.ACCESS_REJECTS_SQL, sf001)
+
+
+def test_watermark_drops_lines_behind_it(spark, scratch):
+    # made-up access lines: a batch at 01:00, then a line from midnight and one at 01:00:30
+    first = ['10.0.0.1 - - [01/Jan/2024:01:00:00 +0000] "GET /a HTTP/1.1" 200 1']
+    second = ['10.0.0.2 - - [01/Jan/2024:00:00:00 +0000] "GET /b HTTP/1.1" 200 1',
+              '10.0.0.3 - - [01/Jan/2024:01:00:30 +0000] "GET /c HTTP/1.1" 200 1']
+    landing = os.path.join(scratch, "late.parquet")
+    import datetime as dt
+    now = dt.datetime(2024, 1, 1, 2, 0, tzinfo=dt.timezone.utc)
+    work = fresh_dir(spark, "watermark")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for i, batch in enumerate((first, second)):
+        spark.createDataFrame([(v, now) for v in batch], SA.LINES_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(landing, f"b{i}"))
+        stream = stream_table(spark, scratch, "late", SA.LINES_SCHEMA, max_files_per_trigger=1)
+        run_available(SA.watermarked_window_counts_job(stream, out), checkpoint)
+    from quarry.streaming.tables import latest_by_key
+    got = {r.window_start.strftime("%H:%M:%S"): r.requests
+           for r in latest_by_key(spark, out, ["window_start"], "window_start TIMESTAMP, requests BIGINT").collect()}
+    assert got == {"01:00:00": 2}
+
+
+def test_dedup_holds_across_restart(spark, sf001, scratch):
+    records = spark.read.parquet(os.path.join(sf001, "topic_records.parquet"))
+    landing = os.path.join(scratch, "redelivered.parquet")
+    work = fresh_dir(spark, "dedup-restart")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    # the second delivery repeats a slice of records already seen before the restart
+    deliveries = (records, records.filter(F.col("offset") % 7 == 0))
+    for i, part in enumerate(deliveries):
+        part.write.parquet(os.path.join(landing, f"delivery{i}"))
+        stream = stream_table(spark, scratch, "redelivered", B.BROKER_SCHEMA)
+        run_available(ST.dedup_job(stream, out), checkpoint)
+    assert_same_rows(spark.read.parquet(out), T.TOPIC_RECORDS_DEDUP_SQL, sf001)
