@@ -64,9 +64,11 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
     """Damped power iteration; the rank of nodes without arcs is spread evenly.
 
     Each step: r'(p) = (1-d)/N + d * (sum of r(q)/out(q) over arcs q->p + D/N), where D
-    is the total rank of nodes without arcs. The weighted arcs are computed once and
-    checkpointed; each step joins them with the ranks on the source, where adaptive
-    execution splits the partition of a source with very many arcs.
+    is the total rank of nodes without arcs (a scalar subquery of the step). The
+    weighted arcs are computed once and checkpointed; each step joins them with the
+    ranks on the source, where adaptive execution splits the partition of a source with
+    very many arcs, and sums the contributions together with a zero row per node, so
+    every node keeps a rank without a second join.
     """
     checkpoint_root(spark)
     if node_count == 0:
@@ -84,15 +86,17 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
                      F.lit(1.0 / n).alias("rank"))
              .checkpoint())
     for _ in range(steps):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+        dangling = ranks.filter(~F.col("has_out")).agg(
+            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         received = (weighted.join(ranks.select(F.col("page_id").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("page_id"))
-                    .agg(F.sum(F.col("rank") * F.col("w")).alias("received")))
-        ranks = (ranks.select("page_id", "has_out").join(received, "page_id", "left")
+                    .select(F.col("dst").alias("page_id"), (F.col("rank") * F.col("w")).alias("c"),
+                            F.lit(None).cast("boolean").alias("has_out")))
+        every_node = ranks.select("page_id", F.lit(0.0).alias("c"), "has_out")
+        ranks = (every_node.unionByName(received).groupBy("page_id")
+                 .agg(F.sum("c").alias("received"), F.max("has_out").alias("has_out"))
                  .select("page_id", "has_out",
                          (F.lit((1.0 - damping) / n)
-                          + F.lit(damping) * (F.coalesce("received", F.lit(0.0))
-                                              + F.lit(dangling / n))).alias("rank"))
+                          + F.lit(damping) * (F.col("received") + dangling / F.lit(n))).alias("rank"))
                  .checkpoint())
     return ranks.select("page_id", "rank")
 
