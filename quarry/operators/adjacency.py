@@ -29,6 +29,16 @@ def _second_field(value: Column) -> Column:
     return F.substring_index(after_first, ":", 1)
 
 
+def lines_to_table(lines: DataFrame, names: list[str], sep: str, value: str = "value") -> DataFrame:
+    """Delimited lines to named, nullable string columns (a missing field is NULL).
+
+    ``sep`` is a regular expression; fields are read by position, so a line with
+    fewer fields leaves the last columns NULL instead of failing.
+    """
+    parts = F.split(F.col(value), sep)
+    return lines.select(*[F.get(parts, i).alias(name) for i, name in enumerate(names)])
+
+
 def adjacency_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     """The listing's two-column string form: ``page_id`` text and ``outlinks_page_id`` text.
 

@@ -169,3 +169,9 @@ def test_audit_stream_batches_counters_and_restart(spark, scratch):
     assert totals == {"open": 3, "delete": 1}
     counters = SU.total_counters(spark, out).first()
     assert (counters.messages_in, counters.records_out) == (5, 4)
+
+
+def test_lines_to_table_reads_fields_by_position(spark):
+    lines = spark.createDataFrame([("a b c",), ("d",), ("",)], "value string")
+    rows = [tuple(r) for r in A.lines_to_table(lines, ["x", "y"], " ").collect()]
+    assert rows == [("a", "b"), ("d", None), ("", None)]
