@@ -13,5 +13,11 @@ AUDIT_FIELDS = ("allowed", "user_name", "command", "src")
 ACCESS_LINE_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)'
 ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
+# Combined Log Format tail after the size: quoted referrer and quoted user agent.
+COMBINED_TAIL_PATTERN = r' "([^"]*)" "([^"]*)"'
+
+# Appointment times of the visitor log, e.g. 4/12/25 8:04.
+APPOINTMENT_TIME_FORMAT = "M/d/yy H:mm"
+
 # Separator between the digits of a generated message, e.g. 3XXXX0XXXX7.
 MESSAGE_WORD_SEPARATOR = "XXXX"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.patterns import ACCESS_LINE_PATTERN, COMBINED_TAIL_PATTERN
 from quarry.operators import access_log as L
 from quarry.operators.counting import count_by, top_k
 from quarry.session import checkpoint_root
@@ -109,6 +110,21 @@ def late_drop_summary(lines: DataFrame, delay_seconds: int = 600) -> DataFrame:
                      F.count_if("dropped").alias("dropped"))
 
 
+def user_agent_profiles(lines: DataFrame) -> DataFrame:
+    """Requests, distinct hosts and error replies per user agent of combined-format records.
+
+    The agent is the second quoted field after the size; records in the plain Common
+    Log Format have none and are left out. Crawlers show up as agents with many
+    requests from few hosts.
+    """
+    agent = F.regexp_extract("value", ACCESS_LINE_PATTERN + COMBINED_TAIL_PATTERN, 11)
+    records = L.access_records(lines.select("value", agent.alias("agent")), keep=["agent"])
+    return (records.filter(F.col("agent") != "")
+            .groupBy("agent").agg(F.count(F.lit(1)).alias("requests"),
+                                  F.count_distinct("host").alias("hosts"),
+                                  F.count_if(F.col("status") >= 400).alias("error_requests")))
+
+
 def host_profiles(records: DataFrame) -> DataFrame:
     """Per-host request profile: volume, spread over endpoints and hours, error and size mix."""
     return records.groupBy("host").agg(
@@ -227,6 +243,10 @@ def late_drop_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_drop_summary(_lines(spark, tables_dir))
 
 
+def user_agent_profiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_agent_profiles(_lines(spark, tables_dir))
+
+
 def host_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_clusters(_records(spark, tables_dir))
 
@@ -322,3 +342,19 @@ m AS (SELECT batch, max(max_ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PREC
 f AS (SELECT coalesce({_bucket_sql('ts', 100)} + INTERVAL 100 SECOND <= watermark, false) AS dropped
       FROM r JOIN m USING (batch))
 SELECT count(*) FILTER (WHERE NOT dropped) AS kept, count(*) FILTER (WHERE dropped) AS dropped FROM f"""
+
+USER_AGENT_PROFILES_SQL = rf"""
+WITH a AS (SELECT value,
+                  regexp_extract(value, '^\S+ \S+ \S+ \[[^\]]+\] "\S+ \S+ \S+" \d{{3}} (?:\d+|-) "([^"]*)" "([^"]*)"', 2)
+                    AS agent
+           FROM access_lines),
+p AS (SELECT agent,
+             CASE WHEN regexp_matches(value, {_ACCESS_RE}) THEN
+               regexp_extract(value, {_ACCESS_RE}, ['host', 'ident', 'user_name', 't', 'method', 'endpoint',
+                                                    'protocol', 'status', 'bytes']) END AS g
+      FROM a),
+r AS (SELECT agent, g.host AS host, CAST(g.status AS INTEGER) AS status FROM p
+      WHERE g IS NOT NULL AND try_strptime(g.t, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL AND agent <> '')
+SELECT agent, count(*) AS requests, count(DISTINCT host) AS hosts,
+       count(*) FILTER (WHERE status >= 400) AS error_requests
+FROM r GROUP BY agent"""

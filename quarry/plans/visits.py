@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.patterns import APPOINTMENT_TIME_FORMAT
 from quarry.functions.text import blank_if_null
 from quarry.operators.counting import count_by, sum_counts, top_k, top_k_per_group
 from quarry.operators.sketches import distinct_estimates, frequent_keys
@@ -128,6 +129,13 @@ def approx_top_visitees(visits: DataFrame, k: int = TOP_K, error: float = 0.001)
     return top_k(hitters, "n_estimate", VISITEE_KEY, k)
 
 
+def visits_per_month(visits: DataFrame) -> DataFrame:
+    """Visit rows per month of appointment start (NULL month: date missing or unreadable)."""
+    start = F.try_to_timestamp(F.col("appt_start_date"), F.lit(APPOINTMENT_TIME_FORMAT))
+    month = F.trunc(F.to_date(start), "month")
+    return visits.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("visit_rows"))
+
+
 # ---------------------------------------------------------------- queries over stored tables
 
 def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +190,10 @@ def approx_top_visitees_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_top_visitees(_visits(spark, tables_dir))
 
 
+def visits_per_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits_per_month(_visits(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- the command-line job
 
 def run_visit_job(spark: SparkSession, csv_path: str, out_dir: str, k: int = TOP_K) -> DataFrame:
@@ -289,3 +301,8 @@ SELECT count(*) AS visit_rows,
        count(DISTINCT (visitee_namefirst, visitee_namelast)) AS visitees,
        count(DISTINCT (namelast, namefirst, namemid, visitee_namefirst, visitee_namelast)) AS pairs
 FROM k"""
+
+VISITS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', try_strptime(appt_start_date, '%m/%d/%y %H:%M')) AS DATE) AS month,
+       count(*) AS visit_rows
+FROM visit_records GROUP BY 1"""

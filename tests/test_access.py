@@ -22,6 +22,7 @@ CASES = [
     (A.status_counts_per_hour_query, A.STATUS_COUNTS_PER_HOUR_SQL),
     (A.late_dropped_window_counts_query, A.ACCESS_WINDOW_COUNTS_LATE_DROPPED_SQL),
     (A.late_drop_counts_query, A.ACCESS_LATE_DROP_COUNTS_SQL),
+    (A.user_agent_profiles_query, A.USER_AGENT_PROFILES_SQL),
 ]
 
 

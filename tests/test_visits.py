@@ -14,6 +14,7 @@ CASES = [
     (V.ranking_text_query, V.RANKING_TEXT_SQL),
     (V.top_visitors_per_visitee_query, V.TOP_VISITORS_PER_VISITEE_SQL),
     (V.distinct_counts_query, V.DISTINCT_COUNTS_SQL),
+    (V.visits_per_month_query, V.VISITS_PER_MONTH_SQL),
 ]
 
 
