@@ -72,6 +72,25 @@ def distinct_hosts_per_hour(records: DataFrame, lg_k: int = 14) -> DataFrame:
     return L.flatten_window(grouped).drop("window_end")
 
 
+def _watermarks(records: DataFrame, delay_seconds: int, batch_seconds: int) -> DataFrame:
+    """Per arrival interval (``batch``), the watermark its records are held against.
+
+    The running maximum of event time over earlier intervals is taken in two levels so
+    that no window runs over the whole history in one task: within each day's intervals
+    (one window partition per day), and over the maxima of earlier days (one row per day).
+    """
+    per_batch = records.groupBy("batch").agg(F.max("ts").alias("max_ts"))
+    per_day_count = 86400 // batch_seconds
+    per_batch = per_batch.withColumn("day", F.floor(F.col("batch") / per_day_count))
+    within_day = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (per_batch.groupBy("day").agg(F.max("max_ts").alias("day_max"))
+            .select("day", F.max("day_max").over(earlier_days).alias("before_day")))
+    earlier = F.greatest(F.max("max_ts").over(within_day), F.col("before_day"))
+    return (per_batch.join(days, "day")
+            .select("batch", (earlier - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark")))
+
+
 def late_drop_flags(lines: DataFrame, delay_seconds: int = 600, batch_seconds: int = 100,
                     window_seconds: int = 100) -> DataFrame:
     """Records with the decision a watermarked stream makes on them.
@@ -79,16 +98,12 @@ def late_drop_flags(lines: DataFrame, delay_seconds: int = 600, batch_seconds: i
     The stream takes micro-batch b to be the lines that arrived in the b-th
     ``batch_seconds`` interval. Batch b's watermark is the largest event time among
     records of all earlier batches minus ``delay_seconds``; a record is dropped when its
-    window ends at or before its batch's watermark. The per-batch table has one row
-    per arrival interval (its size follows the time span, not the row count).
+    window ends at or before its batch's watermark.
     """
     records = L.access_records(lines, keep=["arrived_at"])
     batch_us = batch_seconds * 1_000_000
     records = records.withColumn("batch", F.floor(F.unix_micros("arrived_at") / batch_us))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (records.groupBy("batch").agg(F.max("ts").alias("max_ts"))
-             .select("batch", (F.max("max_ts").over(earlier)
-                               - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark")))
+    marks = _watermarks(records, delay_seconds, batch_seconds)
     window = F.window("ts", f"{window_seconds} seconds")
     return (records.join(marks, "batch")
             .select("ts", window.alias("window"),

@@ -71,9 +71,14 @@ def page_degrees(ids: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def isolated_pages(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """Titled ids that are neither the source nor the target of any link."""
+    """Titled ids that are neither the source nor the target of any link.
+
+    The link ends are deduplicated first (partially, before the shuffle), so a hub page
+    contributes one row to the anti join instead of one per link.
+    """
     touched = (edges.select(F.col("src").alias("page_id"))
-               .unionByName(edges.select(F.col("dst").alias("page_id"))))
+               .unionByName(edges.select(F.col("dst").alias("page_id")))
+               .distinct())
     return ids.join(touched, "page_id", "left_anti")
 
 
