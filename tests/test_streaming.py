@@ -46,7 +46,6 @@ def test_users_per_hour_close_to_exact(spark, sf001):
 def test_hosts_per_hour_close_to_exact(spark, sf001):
     got = {r.window_start: (r.requests, r.hosts) for r in SA.hosts_per_hour_query(spark, sf001).collect()}
     from quarry.plans import access as A
-    from quarry.operators import access_log as L
     recs = A._records(spark, sf001)
     exact = {r.s: (r.requests, r.hosts) for r in recs.groupBy(F.window("ts", "1 hour").start.alias("s"))
              .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("host").alias("hosts")).collect()}
