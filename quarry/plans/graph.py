@@ -3,9 +3,10 @@
 The graph's nodes are the titled ids 0..N-1 and its arcs are the distinct
 ``(src, dst)`` pairs of valid adjacency lines with both ends below N (self-links
 included). Every loop is a sequence of DataFrame joins and aggregations; each round's
-state is cut from its lineage with a reliable checkpoint (or written as a table) in the
-shared checkpoint folder, so plans stay short and a lost executor recomputes one round
-at most. The driver only reads one number per round to decide when to stop. Joins on
+state is cut from its lineage (a reliable checkpoint, or a parquet table written and
+read back, both in the shared checkpoint folder), so plans stay short and a lost
+executor recomputes one round at most. Tables of finished rounds are deleted by the run
+that wrote them. The driver only reads one number per round to decide when to stop. Joins on
 node ids are left to adaptive execution, which splits the oversized partitions that hub
 pages (nodes with a large share of all arcs) would otherwise put into one task.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import adjacency as A
+from quarry.sources.files import delete_own_folder
 from quarry.session import checkpoint_root, fresh_dir
 from quarry.sources.tables import read_table
 
@@ -28,6 +30,42 @@ def _graph(spark: SparkSession, tables_dir: str) -> tuple[int, DataFrame]:
     return node_count, arcs
 
 
+class RoundTables:
+    """Materialized state of an iterative job, with its lineage cut.
+
+    By default each state is a reliable checkpoint in the shared checkpoint folder.
+    With ``as_tables`` it is written as a parquet table in a fresh folder there and read
+    back instead: a checkpointed DataFrame keeps its originating plan, and a loop that
+    joins its state with itself every round (as the component labelling does) makes
+    those plans, and the time to plan each round, grow round after round.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, as_tables: bool = False):
+        self.spark = spark
+        self.root = fresh_dir(spark, purpose)
+        self.as_tables = as_tables
+        self.paths: dict[int, str] = {}
+        self.written = 0
+        checkpoint_root(spark)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize ``df`` and return it with its lineage cut."""
+        if not self.as_tables:
+            return df.checkpoint()
+        self.written += 1
+        path = f"{self.root}/t{self.written:05d}"
+        df.write.parquet(path)
+        table = self.spark.read.parquet(path)
+        self.paths[id(table)] = path
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Delete a table written by ``keep`` once nothing reads it any more."""
+        path = self.paths.pop(id(table), None)
+        if path is not None:
+            delete_own_folder(self.spark, path, self.root)
+
+
 def _nodes(spark: SparkSession, node_count: int) -> DataFrame:
     return spark.range(node_count).select(F.col("id").alias("page_id"))
 
@@ -39,21 +77,24 @@ def dead_end_rounds(spark: SparkSession, node_count: int, arcs: DataFrame) -> Da
     all lead to nodes removed before r. Nodes on or leading to a cycle stay and are not
     returned. Each round's removals are appended to a table with their round number.
     """
-    checkpoint_root(spark)
-    out = fresh_dir(spark, "dead-end-rounds")
-    alive = _nodes(spark, node_count).checkpoint()
-    live_arcs = arcs.checkpoint()
+    tables = RoundTables(spark, "dead-end-rounds")
+    out = f"{tables.root}/removed"
+    alive = tables.keep(_nodes(spark, node_count))
+    live_arcs = tables.keep(arcs.select("src", "dst"))
     round_no = 0
     while True:
         round_no += 1
         with_arcs = live_arcs.select(F.col("src").alias("page_id")).distinct()
-        removed = alive.join(with_arcs, "page_id", "left_anti").checkpoint()
+        removed = tables.keep(alive.join(with_arcs, "page_id", "left_anti"))
         if removed.isEmpty():
             break
         removed.select("page_id", F.lit(round_no).alias("round")).write.mode("append").parquet(out)
-        alive = alive.join(removed, "page_id", "left_anti").checkpoint()
-        live_arcs = live_arcs.join(removed.select(F.col("page_id").alias("dst")),
-                                   "dst", "left_anti").select("src", "dst").checkpoint()
+        next_alive = tables.keep(alive.join(removed, "page_id", "left_anti"))
+        next_arcs = tables.keep(live_arcs.join(removed.select(F.col("page_id").alias("dst")),
+                                               "dst", "left_anti").select("src", "dst"))
+        for finished in (alive, live_arcs, removed):
+            tables.drop(finished)
+        alive, live_arcs = next_alive, next_arcs
     if round_no == 1:
         return spark.createDataFrame([], "page_id BIGINT, round INT")
     return spark.read.parquet(out)
@@ -65,26 +106,24 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
 
     Each step: r'(p) = (1-d)/N + d * (sum of r(q)/out(q) over arcs q->p + D/N), where D
     is the total rank of nodes without arcs (a scalar subquery of the step). The
-    weighted arcs are computed once and checkpointed; each step joins them with the
-    ranks on the source, where adaptive execution splits the partition of a source with
-    very many arcs, and sums the contributions together with a zero row per node, so
-    every node keeps a rank without a second join.
+    weighted arcs are written once; each step joins them with the ranks on the source,
+    where adaptive execution splits the partition of a source with very many arcs, and
+    sums the contributions together with a zero row per node, so every node keeps a
+    rank without a second join.
     """
-    checkpoint_root(spark)
     if node_count == 0:
         return spark.createDataFrame([], "page_id BIGINT, rank DOUBLE")
+    tables = RoundTables(spark, "page-rank")
     n = float(node_count)
     out_deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = (arcs.join(out_deg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .checkpoint())
+    weighted = tables.keep(arcs.join(out_deg, "src")
+                           .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
     nodes = (_nodes(spark, node_count)
              .join(out_deg.select(F.col("src").alias("page_id")), "page_id", "left_semi")
              .select("page_id", F.lit(True).alias("has_out")))
-    ranks = (_nodes(spark, node_count).join(nodes, "page_id", "left")
-             .select("page_id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("rank"))
-             .checkpoint())
+    ranks = tables.keep(_nodes(spark, node_count).join(nodes, "page_id", "left")
+                        .select("page_id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
+                                F.lit(1.0 / n).alias("rank")))
     for _ in range(steps):
         dangling = ranks.filter(~F.col("has_out")).agg(
             F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
@@ -92,41 +131,60 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
                     .select(F.col("dst").alias("page_id"), (F.col("rank") * F.col("w")).alias("c"),
                             F.lit(None).cast("boolean").alias("has_out")))
         every_node = ranks.select("page_id", F.lit(0.0).alias("c"), "has_out")
-        ranks = (every_node.unionByName(received).groupBy("page_id")
-                 .agg(F.sum("c").alias("received"), F.max("has_out").alias("has_out"))
-                 .select("page_id", "has_out",
-                         (F.lit((1.0 - damping) / n)
-                          + F.lit(damping) * (F.col("received") + dangling / F.lit(n))).alias("rank"))
-                 .checkpoint())
+        next_ranks = tables.keep(
+            every_node.unionByName(received).groupBy("page_id")
+            .agg(F.sum("c").alias("received"), F.max("has_out").alias("has_out"))
+            .select("page_id", "has_out",
+                    (F.lit((1.0 - damping) / n)
+                     + F.lit(damping) * (F.col("received") + dangling / F.lit(n))).alias("rank")))
+        tables.drop(ranks)
+        ranks = next_ranks
     return ranks.select("page_id", "rank")
 
 
+def _lower(labels: DataFrame, lower: DataFrame) -> DataFrame:
+    """``labels`` with the components in ``lower`` (page_id, component) applied."""
+    return (labels.join(lower.withColumnRenamed("component", "lower"), "page_id", "left")
+            .select("page_id", F.coalesce("lower", "component").alias("component")))
+
+
 def components(spark: SparkSession, node_count: int, arcs: DataFrame) -> DataFrame:
     """Weakly connected components, each labelled by its smallest page id.
 
-    Labels start as the node's own id; in each round, nodes whose label dropped send
-    it to their neighbours (arcs in both directions), and a node takes the smallest
-    label offered. The loop ends when no label drops.
+    Labels start as the node's own id and only decrease, always to an id of the same
+    component. Each round, nodes whose label dropped offer it to their neighbours (arcs
+    in both directions) and a node takes the smallest label offered; then every node
+    takes its label's own label (pointer jumping), which lets labels cross long chains
+    in a logarithmic number of rounds. The loop ends when no label drops.
     """
-    checkpoint_root(spark)
-    both = (arcs.filter(F.col("src") != F.col("dst"))
-            .select("src", "dst")
-            .unionByName(arcs.filter(F.col("src") != F.col("dst"))
-                         .select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint())
-    labels = _nodes(spark, node_count).select("page_id", F.col("page_id").alias("component")).checkpoint()
+    tables = RoundTables(spark, "components", as_tables=True)
+    both = tables.keep(
+        arcs.filter(F.col("src") != F.col("dst")).select("src", "dst")
+        .unionByName(arcs.filter(F.col("src") != F.col("dst"))
+                     .select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct())
+    labels = tables.keep(_nodes(spark, node_count)
+                         .select("page_id", F.col("page_id").alias("component")))
     changed = labels
     while True:
         offers = (changed.select(F.col("page_id").alias("src"), "component").join(both, "src")
                   .groupBy(F.col("dst").alias("page_id")).agg(F.min("component").alias("offer")))
-        changed = (offers.join(labels, "page_id")
-                   .filter(F.col("offer") < F.col("component"))
-                   .select("page_id", F.col("offer").alias("component")).checkpoint())
+        improved = (offers.join(labels, "page_id")
+                    .filter(F.col("offer") < F.col("component"))
+                    .select("page_id", F.col("offer").alias("component")))
+        offered = tables.keep(_lower(labels, improved))
+        parents = offered.select(F.col("page_id").alias("component"), F.col("component").alias("grand"))
+        jumped = (offered.join(parents, "component").filter(F.col("grand") < F.col("component"))
+                  .select("page_id", F.col("grand").alias("component")))
+        new_labels = tables.keep(_lower(offered, jumped))
+        new_changed = tables.keep(
+            new_labels.join(labels.withColumnRenamed("component", "old"), "page_id")
+            .filter(F.col("component") < F.col("old")).select("page_id", "component"))
+        for finished in {id(t): t for t in (labels, changed, offered)}.values():
+            tables.drop(finished)
+        labels, changed = new_labels, new_changed
         if changed.isEmpty():
             break
-        labels = (labels.join(changed.withColumnRenamed("component", "lower"), "page_id", "left")
-                  .select("page_id", F.coalesce("lower", "component").alias("component"))
-                  .checkpoint())
     return labels
 
 
@@ -136,23 +194,24 @@ def reachable(spark: SparkSession, node_count: int, arcs: DataFrame, source: int
     Breadth-first: each round follows the arcs out of the last round's new nodes and
     keeps the nodes not seen before; visited nodes are appended to a table.
     """
-    checkpoint_root(spark)
-    out = fresh_dir(spark, "reachable")
     if not 0 <= source < node_count:
         return spark.createDataFrame([], "page_id BIGINT, hops INT")
-    by_src = arcs.checkpoint()
-    frontier = _nodes(spark, node_count).filter(F.col("page_id") == source)
+    tables = RoundTables(spark, "reachable")
+    out = f"{tables.root}/visited"
+    by_src = tables.keep(arcs.select("src", "dst"))
+    frontier = tables.keep(_nodes(spark, node_count).filter(F.col("page_id") == source))
     frontier.select("page_id", F.lit(0).alias("hops")).write.parquet(out)
     hops = 0
     while True:
         hops += 1
         visited = spark.read.parquet(out).select("page_id")
-        step = (frontier.select(F.col("page_id").alias("src")).join(by_src, "src")
-                .select(F.col("dst").alias("page_id")).distinct()
-                .join(visited, "page_id", "left_anti").checkpoint())
+        step = tables.keep(frontier.select(F.col("page_id").alias("src")).join(by_src, "src")
+                           .select(F.col("dst").alias("page_id")).distinct()
+                           .join(visited, "page_id", "left_anti"))
         if step.isEmpty():
             break
         step.select("page_id", F.lit(hops).alias("hops")).write.mode("append").parquet(out)
+        tables.drop(frontier)
         frontier = step
     return spark.read.parquet(out)
 

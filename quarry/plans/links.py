@@ -212,12 +212,13 @@ def run_link_job(spark: SparkSession, titles_path: str, links_path: str, out_dir
     Writes ``out_dir/no_outlinks`` and ``out_dir/no_inlinks`` (one ``[id]`` line per
     page) and the rejected adjacency lines to ``out_dir/rejects``; an existing folder is
     an error. ``start`` is the id of the first title (0, or 1 for listings counted from 1).
+    The report (page ids only) is checkpointed once and both kinds are written from it.
     """
     titles = number_text_lines(spark, titles_path, start=start)
     node_ids = titles.select("page_id")
     lines = text_scan(spark, links_path)
     adjacency = A.parse_adjacency(lines)
-    report = link_report(node_ids, adjacency)
+    report = link_report(node_ids, adjacency).checkpoint()
     for kind in ("no_outlinks", "no_inlinks"):
         write_lines(report.filter(F.col("kind") == kind).select(id_line("page_id").alias("line")),
                     os.path.join(out_dir, kind))

@@ -65,3 +65,15 @@ def write_lines(lines: DataFrame, path: str, order_by: str | None = None,
     if order_by is not None:
         out = out.sortWithinPartitions(order_by)
     out.select("line").write.mode("errorifexists").text(path)
+
+
+def delete_own_folder(spark: SparkSession, folder: str, owner_root: str) -> None:
+    """Delete ``folder`` if it lies under ``owner_root``, a folder this run created.
+
+    Used only for intermediate tables a job wrote itself; any other path is left alone.
+    """
+    if not folder.startswith(owner_root.rstrip("/") + "/"):
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

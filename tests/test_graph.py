@@ -88,3 +88,13 @@ def test_reachable(spark, graph):
                 queue.append(t)
     got = {row.page_id: row.hops for row in G.reachable(spark, n, arcs).collect()}
     assert got == hops
+
+
+def test_components_cross_a_long_chain_quickly(spark):
+    # a made-up path 0-1-...-299 plus a separate pair, with arcs in mixed directions
+    pairs = [(i, i + 1) if i % 3 else (i + 1, i) for i in range(299)] + [(301, 300)]
+    arcs = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    got = {r.page_id: r.component for r in G.components(spark, 303, arcs).collect()}
+    expected = {i: 0 for i in range(300)}
+    expected.update({300: 300, 301: 300, 302: 302})
+    assert got == expected
