@@ -27,8 +27,14 @@ def title_ids(spark: SparkSession, node_count: int) -> DataFrame:
     return spark.range(node_count).select(F.col("id").alias("page_id"))
 
 
-def pages_no_outlinks(ids: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Titled ids that are the source of no valid line (an empty list is a line)."""
+def pages_no_outlinks(ids: DataFrame, adjacency: DataFrame, include_empty: bool = False) -> DataFrame:
+    """Titled ids that are the source of no valid line (an empty list is a line).
+
+    With ``include_empty``, pages whose lines all have empty target lists are returned
+    too (the pages with no outgoing link at all).
+    """
+    if include_empty:
+        return dead_end_pages(ids, A.link_edges(adjacency))
     return ids.join(A.linking_pages(adjacency), "page_id", "left_anti")
 
 
@@ -205,15 +211,24 @@ def top_linked_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the command-line job
 
+class MalformedLinesError(ValueError):
+    """Raised in strict mode when the adjacency listing holds lines that do not parse."""
+
+
 def run_link_job(spark: SparkSession, titles_path: str, links_path: str, out_dir: str,
-                 start: int = 0) -> DataFrame:
+                 start: int = 0, strict: bool = False) -> DataFrame:
     """Read the two text listings and write the link report.
 
     Writes ``out_dir/no_outlinks`` and ``out_dir/no_inlinks`` (one ``[id]`` line per
     page) and the rejected adjacency lines to ``out_dir/rejects``; an existing folder is
     an error. ``start`` is the id of the first title (0, or 1 for listings counted from 1).
     The report (page ids only) is checkpointed once and both kinds are written from it.
+    With ``strict``, a listing with malformed lines fails before anything is written.
     """
+    if strict:
+        bad = A.adjacency_rejects(text_scan(spark, links_path)).limit(1).collect()
+        if bad:
+            raise MalformedLinesError(f"adjacency line does not parse: {bad[0].value!r}")
     titles = number_text_lines(spark, titles_path, start=start)
     node_ids = titles.select("page_id")
     lines = text_scan(spark, links_path)
@@ -233,10 +248,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("links", help="adjacency listing, '<id>: <target> ...' per line")
     parser.add_argument("output", help="output folder; must not exist")
     parser.add_argument("--start", type=int, default=0, help="id of the first title")
+    parser.add_argument("--strict", action="store_true",
+                        help="fail on malformed adjacency lines instead of setting them aside")
     args = parser.parse_args(argv)
     from quarry.session import build_session
     spark = build_session("link-report")
-    run_link_job(spark, args.titles, args.links, args.output, args.start)
+    run_link_job(spark, args.titles, args.links, args.output, args.start, args.strict)
 
 
 if __name__ == "__main__":

@@ -107,8 +107,14 @@ def test_link_job_on_text_listings(spark, scratch):
     assert got == {("no_outlinks", 2), ("no_outlinks", 5), ("no_outlinks", 6),
                    ("no_inlinks", 4), ("no_inlinks", 5), ("no_inlinks", 6)}
     ids = spark.range(6).select(F.col("id").alias("page_id"))
-    edges = A.link_edges(A.parse_adjacency(spark.read.text(links)))
+    adjacency = A.parse_adjacency(spark.read.text(links))
+    edges = A.link_edges(adjacency)
     assert sorted(r.page_id for r in L.dead_end_pages(ids, edges).collect()) == [2, 4, 5]
+    with_empty = L.pages_no_outlinks(ids, adjacency, include_empty=True)
+    assert sorted(r.page_id for r in with_empty.collect()) == [2, 4, 5]
+    with pytest.raises(L.MalformedLinesError):
+        L.run_link_job(spark, titles, links, os.path.join(scratch, "strict"), strict=True)
+    assert not os.path.exists(os.path.join(scratch, "strict"))
 
 
 def test_text_numbering_across_files(spark, scratch):
