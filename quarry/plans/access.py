@@ -266,7 +266,7 @@ def host_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_clusters(_records(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _ACCESS_RE = r"""'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)'"""
 

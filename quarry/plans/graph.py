@@ -6,9 +6,9 @@ included). Every loop is a sequence of DataFrame joins and aggregations; each ro
 state is cut from its lineage (a reliable checkpoint, or a parquet table written and
 read back, both in the shared checkpoint folder), so plans stay short and a lost
 executor recomputes one round at most. Tables of finished rounds are deleted by the run
-that wrote them. The driver only reads one number per round to decide when to stop. Joins on
-node ids are left to adaptive execution, which splits the oversized partitions that hub
-pages (nodes with a large share of all arcs) would otherwise put into one task.
+that wrote them. Spark's driver only reads one number per round to decide when to stop.
+Joins on node ids are left to adaptive execution, which splits the oversized partitions
+that hub pages (nodes with a large share of all arcs) would otherwise put into one task.
 """
 
 from __future__ import annotations

@@ -260,7 +260,7 @@ if __name__ == "__main__":
     main()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _PARSED_LINES_SQL = r"""
   SELECT value,

@@ -109,7 +109,7 @@ def dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_positions(_records(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _AUDIT_RE = r"'allowed=(\S+)\s+user=(\S+)\s+cmd=(\S+)\s+src=(\S+)'"
 

@@ -229,7 +229,7 @@ if __name__ == "__main__":
     main()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # Each statement states a query's result over the stored tables, registered as views
 # under their table names; the tests compare the Spark jobs with them.
 

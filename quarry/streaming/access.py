@@ -206,7 +206,7 @@ def hosts_per_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hosts_per_hour(spark, out)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 def _report_sql() -> str:
     from quarry.plans.access import ACCESS_RECORDS_SQL, ACCESS_STATS_WINDOWED_SQL, _STATS_SQL

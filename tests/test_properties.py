@@ -13,7 +13,7 @@ from quarry.plans import visits as V
 DIGITS = re.compile(r"[0-9]+")
 
 
-def reference_parse(line: str):
+def plain_parse(line: str):
     """The adjacency rule written directly: None for a reject, else (id, targets)."""
     if ":" not in line:
         return None
@@ -37,9 +37,9 @@ shaped = st.builds(lambda lead, src, sep, targets, tail: f"{lead}{src}:{sep}{' '
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.one_of(shaped, junk), min_size=1, max_size=60))
-def test_adjacency_matches_reference(spark, lines):
+def test_adjacency_matches_plain_parser(spark, lines):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
-    expected = [reference_parse(v) for v in lines]
+    expected = [plain_parse(v) for v in lines]
     got = sorted((r.page_id, list(r.outlinks)) for r in A.parse_adjacency(df).collect())
     assert got == sorted((i, t) for i, t in (e for e in expected if e is not None))
     rejects = sorted(r.value for r in A.adjacency_rejects(df).collect())
