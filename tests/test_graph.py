@@ -1,5 +1,6 @@
 """Iterative graph jobs against brute-force computations on the same arcs."""
 
+import os
 from collections import deque
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 from quarry.plans import graph as G
 
 
-@pytest.fixture(scope="module")
-def graph(spark, sf001):
-    node_count, arcs = G._graph(spark, sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def graph(request, spark, data_root):
+    node_count, arcs = G._graph(spark, os.path.join(data_root, request.param))
     pairs = [(r.src, r.dst) for r in arcs.collect()]
     return node_count, arcs, pairs
 
