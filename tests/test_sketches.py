@@ -1,5 +1,8 @@
 """Sketch-based estimates against exact answers, and their independence of partitioning."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.sketches import distinct_estimates, frequent_keys
@@ -7,9 +10,11 @@ from quarry.plans import visits as V
 from tests.oracle import duckdb_rows
 
 
-def test_approx_distinct_visitors_bounds(spark, sf001):
-    got = V.approx_distinct_counts_query(spark, sf001).first()
-    _, rows = duckdb_rows(V.DISTINCT_COUNTS_SQL, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_visitors_bounds(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = V.approx_distinct_counts_query(spark, tables).first()
+    _, rows = duckdb_rows(V.DISTINCT_COUNTS_SQL, tables)
     _, visitors, visitees, pairs = rows[0]
     for estimate, exact in ((got.visitors, visitors), (got.visitees, visitees), (got.pairs, pairs)):
         if exact < 1000:
@@ -48,10 +53,12 @@ def test_frequent_keys_error_bound(spark):
     assert got["hot"] >= 3000 - 0.01 * n
 
 
-def test_approx_top_visitees_bounds(spark, sf001):
-    got = V.approx_top_visitees_query(spark, sf001).collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_top_visitees_bounds(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = V.approx_top_visitees_query(spark, tables).collect()
     counts = {(r.visitee_namefirst, r.visitee_namelast): r.n for r in
-              V.visitee_counts_query(spark, sf001).collect()}
+              V.visitee_counts_query(spark, tables).collect()}
     n = sum(counts.values())
     e = 0.001 * n
     tenth = sorted(counts.values(), reverse=True)[9]
