@@ -181,3 +181,24 @@ def test_lines_to_table_reads_fields_by_position(spark):
     lines = spark.createDataFrame([("a b c",), ("d",), ("",)], "value string")
     rows = [tuple(r) for r in A.lines_to_table(lines, ["x", "y"], " ").collect()]
     assert rows == [("a", "b"), ("d", None), ("", None)]
+
+
+def test_parquet_numbering_across_files(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from quarry.operators.numbering import number_parquet_rows
+    folder = os.path.join(scratch, "titles.parquet")
+    os.makedirs(folder)
+    expected = []
+    # three files with several row groups each; names sort in listing order
+    for part, size in enumerate((1500, 10, 2500)):
+        titles = [f"t{part}-{i}" for i in range(size)]
+        expected.extend(titles)
+        pq.write_table(pa.table({"title": titles}), os.path.join(folder, f"part-{part:03d}.parquet"),
+                       row_group_size=700)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = {r.page_id: r.title for r in number_parquet_rows(spark.read.parquet(folder)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == dict(enumerate(expected))
