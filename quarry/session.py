@@ -16,9 +16,12 @@ def build_session(app_name: str = "quarry", master: str | None = None,
     """Return a session configured for the jobs in this package.
 
     Adaptive execution is on so that shuffle partitions are coalesced and skewed join
-    partitions are split at run time; the session time zone is UTC because every
+    partitions are split at run time. Shuffles start with many partitions (enough for
+    terabytes at about 256 MB each) and adaptive execution merges them down to that
+    advisory size for smaller inputs. The session time zone is UTC because every
     timestamp the jobs read or write is UTC. Streaming state lives in RocksDB so that
-    large keyed state (all-time totals per host, deduplication) spills to disk.
+    large keyed state (all-time totals per host, deduplication) spills to disk. Values
+    in ``conf`` override these defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +30,8 @@ def build_session(app_name: str = "quarry", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.shuffle.partitions": "4000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
