@@ -238,7 +238,8 @@ def main(argv: list[str] | None = None) -> None:
     from quarry.sources.broker import socket_stream
     from quarry.streaming.folder import folder_lines
     from quarry.streaming.runner import run_stream
-    spark = build_session("access-report")
+    # a stream keeps its shuffle partition count for life (one state store each)
+    spark = build_session("access-report", conf={"spark.sql.shuffle.partitions": "200"})
     if args.folder:
         lines = with_arrival_time(folder_lines(spark, args.folder))
     else:

@@ -146,7 +146,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--interval", default=DEFAULT_INTERVAL)
     args = parser.parse_args(argv)
     from quarry.session import build_session
-    spark = build_session("audit-stream")
+    # a stream keeps its shuffle partition count for life (one state store each)
+    spark = build_session("audit-stream", conf={"spark.sql.shuffle.partitions": "200"})
     records = B.broker_stream(spark, args.brokers, args.topics, group_id_prefix=args.group)
     run_stream(audit_batch_job(records, args.out), args.checkpoint, args.interval).awaitTermination()
 
