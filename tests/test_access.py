@@ -32,6 +32,8 @@ def test_matches_sql(spark, sf001, query, sql):
 
 
 def test_sample_lines(spark):
+    # made-up access lines: an offset time, a '-' size, a combined-format tail, junk, an
+    # empty line, a leading blank, an impossible date and a lower-case method and month
     lines = spark.createDataFrame([
         ('10.0.0.1 - u1 [01/Jan/2024:00:00:00 +0000] "GET /a HTTP/1.1" 200 100', ),
         ('10.0.0.2 - - [01/Jan/2024:01:01:39 +0100] "GET /a HTTP/1.1" 304 -', ),

@@ -40,7 +40,7 @@ def test_small_sets_are_exact(spark):
 
 
 def test_frequent_keys_error_bound(spark):
-    # skewed keys: one key holds a third of the rows, a few hundred share the rest
+    # made-up skewed keys: one key holds a third of the rows, a few hundred share the rest
     rows = ([("hot",)] * 3000 + [(f"k{i % 300}",) for i in range(5000)]
             + [(f"rare{i}",) for i in range(1000)])
     df = spark.createDataFrame(rows, "key string").repartition(4)
