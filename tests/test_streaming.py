@@ -166,3 +166,10 @@ def test_dedup_holds_across_restart(spark, sf001, scratch):
         stream = stream_table(spark, scratch, "redelivered", B.BROKER_SCHEMA)
         run_available(ST.dedup_job(stream, out), checkpoint)
     assert_same_rows(spark.read.parquet(out), T.TOPIC_RECORDS_DEDUP_SQL, sf001)
+
+
+def test_window_count_streams_match_batch(spark, sf001):
+    from quarry.plans import access as A
+    from quarry.streaming import windows as W
+    assert_same_rows(W.arrival_window_counts_stream(spark, sf001), A.ARRIVAL_WINDOW_COUNTS_SQL, sf001)
+    assert_same_rows(W.topic_window_counts_stream(spark, sf001), T.TOPIC_WINDOW_COUNTS_SQL, sf001)
