@@ -120,21 +120,32 @@ def access_report_job(lines: DataFrame, out: str, compact_every: int = 20):
     return lines.writeStream.foreachBatch(per_batch)
 
 
-def stats_by_host_job(lines: DataFrame, out: str):
-    """All-time statistics per host as streaming state, upserted after every batch."""
+def stats_by_key_job(lines: DataFrame, out: str, keys=("host",)):
+    """All-time statistics per key as streaming state, upserted after every batch."""
     records = L.access_records(lines)
-    return (_partials(records, ["host"]).writeStream.outputMode("update")
+    return (_partials(records, list(keys)).writeStream.outputMode("update")
             .foreachBatch(batch_writer(out)))
 
 
-def stats_by_host(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_by_key(spark, out, ["host"],
-                           "host STRING, requests BIGINT, sized BIGINT, total_bytes BIGINT, "
+def stats_by_key(spark: SparkSession, out: str, keys=("host",), key_types=("STRING",)) -> DataFrame:
+    """The current per-key statistics from the upserted batches, with the average size."""
+    key_schema = ", ".join(f"{k} {t}" for k, t in zip(keys, key_types))
+    latest = latest_by_key(spark, out, list(keys),
+                           f"{key_schema}, requests BIGINT, sized BIGINT, total_bytes BIGINT, "
                            "min_bytes BIGINT, max_bytes BIGINT")
     return latest.withColumn("avg_bytes", F.when(F.col("sized") > 0,
                                                  F.col("total_bytes") / F.col("sized")))
 
 
+def stats_by_host_job(lines: DataFrame, out: str):
+    """All-time statistics per host as streaming state, upserted after every batch."""
+    return stats_by_key_job(lines, out, ("host",))
+
+
+def stats_by_host(spark: SparkSession, out: str) -> DataFrame:
+    return stats_by_key(spark, out, ("host",), ("STRING",))
+
+
 def stats_overall_job(lines: DataFrame, out: str):
     """All-time statistics over every record as streaming state (complete output)."""
     records = L.access_records(lines)

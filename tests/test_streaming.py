@@ -105,6 +105,14 @@ def test_access_stats_streams(spark, sf001):
                   os.path.join(work, "c1"))
     assert_same_rows(SA.stats_by_host(spark, os.path.join(work, "host")),
                      A.ACCESS_STATS_BY_HOST_SQL, sf001)
+    run_available(SA.stats_by_key_job(SA._replay(spark, sf001), os.path.join(work, "endpoint"),
+                                      ("endpoint",)), os.path.join(work, "c3"))
+    assert_same_rows(SA.stats_by_key(spark, os.path.join(work, "endpoint"), ("endpoint",)),
+                     A.ACCESS_STATS_BY_ENDPOINT_SQL, sf001)
+    run_available(SA.stats_by_key_job(SA._replay(spark, sf001), os.path.join(work, "status"),
+                                      ("status",)), os.path.join(work, "c4"))
+    assert_same_rows(SA.stats_by_key(spark, os.path.join(work, "status"), ("status",), ("INT",)),
+                     A.ACCESS_STATS_BY_STATUS_SQL, sf001)
     run_available(SA.stats_overall_job(SA._replay(spark, sf001), os.path.join(work, "all")),
                   os.path.join(work, "c2"))
     assert_same_rows(SA.stats_overall(spark, os.path.join(work, "all")),
