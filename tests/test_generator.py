@@ -29,3 +29,20 @@ def test_regenerated_messages_keep_word_counts(spark, sf001):
     stored_words = message_words(stored.select(F.col("value").cast("string").alias("value"))).count()
     assert message_words(fresh).count() == stored_words
     assert fresh.filter(~F.col("value").rlike("^([0-9](XXXX[0-9])*)?$")).count() == 0
+
+
+def test_rate_stream_generates_keyless_messages(spark):
+    import time
+    stream = G.rate_messages(spark, rows_per_second=50, words=5, seed=7)
+    query = (stream.writeStream.format("memory").queryName("generated_messages")
+             .outputMode("append").trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("generated_messages").count() < 20:
+            time.sleep(1)
+    finally:
+        query.stop()
+    rows = spark.table("generated_messages").collect()
+    assert len(rows) >= 20
+    assert all(r.key is None and len(r.value.split("XXXX")) == 5 for r in rows)
+    assert all(all(d in "0123456789" for d in r.value.split("XXXX")) for r in rows)
