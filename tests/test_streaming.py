@@ -181,3 +181,23 @@ def test_window_count_streams_match_batch(spark, sf001):
     from quarry.streaming import windows as W
     assert_same_rows(W.arrival_window_counts_stream(spark, sf001), A.ARRIVAL_WINDOW_COUNTS_SQL, sf001)
     assert_same_rows(W.topic_window_counts_stream(spark, sf001), T.TOPIC_WINDOW_COUNTS_SQL, sf001)
+
+
+def test_replayed_batch_replaces_its_output(spark, sf001, scratch):
+    lines = spark.read.parquet(os.path.join(sf001, "access_lines.parquet"))
+    landing = os.path.join(scratch, "replay.parquet")
+    lines.repartitionByRange(2, "arrived_at").write.parquet(landing)
+    out = os.path.join(scratch, "out")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    stream = stream_table(spark, scratch, "replay", SA.LINES_SCHEMA, max_files_per_trigger=1)
+    run_available(SA.access_report_job(stream, out), checkpoint)
+    commits = sorted(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    assert len(commits) >= 2
+    # as after a failure between writing the last batch's results and committing it
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        if os.path.exists(os.path.join(checkpoint, "commits", name)):
+            os.remove(os.path.join(checkpoint, "commits", name))
+    stream = stream_table(spark, scratch, "replay", SA.LINES_SCHEMA, max_files_per_trigger=1)
+    run_available(SA.access_report_job(stream, out), checkpoint)
+    assert os.path.exists(os.path.join(checkpoint, "commits", str(commits[-1])))
+    assert_same_rows(spark.read.parquet(os.path.join(out, "report")), SA.ACCESS_REPORT_SQL, sf001)
