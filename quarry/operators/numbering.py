@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
 
+# Largest number of files whose offsets table (path and offset per file) is broadcast.
+MAX_BROADCAST_FILES = 200_000
+
 
 def _offsets(sizes: DataFrame, order: list[str], start: int) -> DataFrame:
     earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -31,7 +34,9 @@ def number_parquet_rows(table: DataFrame, name: str = "page_id", start: int = 0)
                            F.col("_metadata.row_index").alias("_row"))
     sizes = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = _offsets(sizes, ["_file"], start).select("_file", "_before")
-    numbered = located.join(F.broadcast(offsets), "_file")
+    if len(table.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    numbered = located.join(offsets, "_file")
     return numbered.select((F.col("_before") + F.col("_row")).alias(name),
                            *[c for c in table.columns])
 
@@ -55,6 +60,6 @@ def number_text_lines(spark: SparkSession, path: str, name: str = "page_id",
                                                  F.min("_mid").alias("_first"))
     offsets = _offsets(sizes, ["_file", "_block"], start).select("_file", "_block",
                                                                  "_before", "_first")
-    numbered = lines.join(F.broadcast(offsets), ["_file", "_block"])
+    numbered = lines.join(offsets, ["_file", "_block"])
     return numbered.select(
         (F.col("_before") + F.col("_mid") - F.col("_first")).alias(name), value)
