@@ -4,8 +4,10 @@
 it. Per batch it stores mergeable partial statistics (count, sized count, sum, min and
 max) for the whole batch and for each 100-second window of event time, plus the batch's
 rejected lines, all under ``batch_id=N`` with overwrite. It then rewrites the report from
-all partials, so the all-time row and the window rows always describe the same input
-and a replayed batch replaces its own partials. Late lines still count in their window.
+the partials (merged into a compacted base every few batches), so the all-time row and
+the window rows always describe the same input and a replayed batch replaces its own
+partials. Late lines still count in their window. The module also keeps all-time
+statistics per key and hourly distinct-host estimates as streaming state.
 """
 
 from __future__ import annotations
