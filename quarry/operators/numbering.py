@@ -3,8 +3,9 @@
 A listing's row id is its position in the whole listing: the files are taken in path
 order and each file's rows in stored order. Both methods count the rows of each file (or
 file split), turn those counts into starting offsets with a running sum over the small
-per-split table, and add each row's position within its split. Only the per-split table
-is broadcast; its size is the number of splits, which the planner already holds.
+per-split table, and add each row's position within its split. The
+offsets of parquet files are stored first, so the planner knows their size when it chooses
+how to join them.
 """
 
 from __future__ import annotations
@@ -13,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
-
-# Largest number of files whose offsets table (path and offset per file) is broadcast.
-MAX_BROADCAST_FILES = 200_000
+from quarry.sources.work import WorkTables
 
 
 def _offsets(sizes: DataFrame, order: list[str], start: int) -> DataFrame:
@@ -33,9 +32,8 @@ def number_parquet_rows(table: DataFrame, name: str = "page_id", start: int = 0)
     located = table.select("*", F.col("_metadata.file_path").alias("_file"),
                            F.col("_metadata.row_index").alias("_row"))
     sizes = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = _offsets(sizes, ["_file"], start).select("_file", "_before")
-    if len(table.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
+    offsets = WorkTables(table.sparkSession, "numbering").keep(
+        _offsets(sizes, ["_file"], start).select("_file", "_before"))
     numbered = located.join(offsets, "_file")
     return numbered.select((F.col("_before") + F.col("_row")).alias(name),
                            *[c for c in table.columns])
