@@ -3,7 +3,8 @@
 A line is valid when the text before its first ':' is ASCII digits once spaces and tabs
 are trimmed (leading zeros allowed). Its targets are the all-digit tokens between the
 first and second ':', split on spaces and tabs; other tokens and any text after a second
-':' are ignored, and an empty list is valid. Every other line is a reject, kept aside
+':' are ignored, and an empty list is valid. A number beyond BIGINT is no id: as the line's
+id it makes the line a reject, as a target it is ignored. Every other line is a reject, kept aside
 unchanged instead of failing the job.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import trim_control, trim_space_tab
 
-DIGITS = "^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 TARGET_SEPARATORS = "[ \t]+"
 
 
@@ -56,9 +57,9 @@ def _parsed(lines: DataFrame, value: str) -> DataFrame:
     """Input columns plus ``_valid``, ``_page_id`` and ``_outlinks`` (NULL for rejects)."""
     v = F.col(value)
     source_text = trim_space_tab(_first_field(v))
-    valid = (F.instr(v, ":") > 0) & source_text.rlike(DIGITS)
+    valid = (F.instr(v, ":") > 0) & source_text.rlike(DIGITS) & source_text.try_cast("bigint").isNotNull()
     tokens = F.split(_second_field(v), TARGET_SEPARATORS)
-    targets = F.transform(F.filter(tokens, lambda t: t.rlike(DIGITS)),
+    targets = F.transform(F.filter(tokens, lambda t: t.rlike(DIGITS) & t.try_cast("bigint").isNotNull()),
                           lambda t: t.try_cast("bigint"))
     return lines.select(
         "*",

@@ -40,14 +40,13 @@ def broker_stream(spark: SparkSession, servers: str, topics: str | Sequence[str]
     """Subscribe to a comma-separated topic list at the given broker addresses.
 
     Read positions are kept in the query's checkpoint, so a restarted query resumes
-    where it stopped. ``min_partitions`` asks for more reading tasks than the topic
+    where it stopped; it fails if records it has not read have expired at the broker. ``min_partitions`` asks for more reading tasks than the topic
     has partitions (several readers of one consumer group).
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", _topic_list(topics))
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)
     if min_partitions:

@@ -31,6 +31,13 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the parquet table ``name`` as a file stream.
@@ -40,7 +47,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
     """
     reader = spark.readStream.schema(schema)
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         reader = reader.option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

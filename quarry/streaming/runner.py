@@ -15,12 +15,16 @@ def run_stream(writer: DataStreamWriter, checkpoint: str,
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str,
-                  timeout_seconds: int = 1800) -> StreamingQuery:
-    """Process everything available now (resuming from the checkpoint), then stop."""
+                  timeout_seconds: int | None = None) -> StreamingQuery:
+    """Process everything available now (resuming from the checkpoint), then stop.
+
+    There is no time limit unless ``timeout_seconds`` sets one.
+    """
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_seconds} s")
     if query.exception() is not None:
