@@ -28,11 +28,14 @@ from quarry.sources.work import WorkTables
 
 PERMUTATIONS = 32
 BAND_ROWS = 3
-#: Centres per bucket and round.
+#: Centres per bucket in the first round; later rounds, which find little, take one.
 CENTRES = 4
-#: Sketch bits in which a pair may differ. At similarity 0.8 they differ in 6.4 of 64 on
-#: average, and in more than this with a probability below one in a million.
-MAX_BITS = 20
+#: Signature values in which a pair may differ, judged by four bits of each. At similarity
+#: 0.8 these differ in 12 of 64 on average, and in more than this once in a million pairs.
+MAX_DIFFERENT = 28
+#: Up to so many candidate keys (16 bytes each) are broadcast to find their texts; more are
+#: joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 _ODD = mix64(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 _ADD = mix64(np.arange(101, PERMUTATIONS + 101, dtype=np.uint64))[:, None]
@@ -63,8 +66,8 @@ def _sketch(texts: pa.Array, size: int) -> dict:
             if len(grams):
                 signatures[i] = _signature(grams)
         mixed = mix64(signatures)
-        bits = np.packbits((mixed & np.uint64(1)).astype(np.uint8), axis=1)
-        made["bits"] += np.ascontiguousarray(bits).view(np.int64)[:, 0].tolist()
+        planes = np.stack([mixed >> np.uint64(i) & np.uint64(1) for i in range(4)], axis=1)
+        made["bits"] += list(np.packbits(planes.astype(np.uint8), axis=2).view(np.int64)[:, :, 0])
         bands = np.empty((len(run.starts), 2 * PERMUTATIONS // BAND_ROWS), np.uint64)
         for band in range(bands.shape[1]):
             key = np.full(len(mixed), band + 1, np.uint64)
@@ -102,12 +105,14 @@ def _confirmed(pairs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _candidates(members: DataFrame, round_no: int, percent: int) -> DataFrame:
     """Pairs of each bucket's members with the bucket's centres of this round."""
-    part = F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(CENTRES))
+    part = F.pmod(F.xxhash64("node"), F.lit(1 if round_no else CENTRES))
     centres = (members.groupBy("key", part.alias("part"))
                .agg(F.max(F.struct("weight", "node", "n", "bits", "component")).alias("c")).drop("part"))
     n, m = F.col("n"), F.col("c.n")
+    planes = [F.col("bits")[i].bitwiseXOR(F.col("c.bits")[i]) for i in range(4)]
+    different = planes[0].bitwiseOR(planes[1]).bitwiseOR(planes[2]).bitwiseOR(planes[3])
     close = ((F.col("component") != F.col("c.component")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
-             & (F.bit_count(F.col("bits").bitwiseXOR(F.col("c.bits"))) <= MAX_BITS))
+             & (F.bit_count(different) <= MAX_DIFFERENT))
     return (members.join(centres, "key").filter(close)
             .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
 
@@ -123,22 +128,23 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percen
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), "doc_key", "text_id")
     sketches = tables.keep(add_columns(
         spread_for_parsing(source), "text",
-        "n_shingles BIGINT, set_id BINARY, bits BIGINT, bands ARRAY<BIGINT>",
+        "n_shingles BIGINT, set_id BINARY, bits ARRAY<BIGINT>, bands ARRAY<BIGINT>",
         lambda texts: _sketch(texts, shingle_words), keep=["doc_id", "doc_key", "text_id"]))
     classes = tables.keep(
         sketches.filter("n_shingles > 0").groupBy(F.col("set_id").alias("node"))
         .agg(F.min(F.struct("doc_key", "text_id")).alias("row"), F.first("n_shingles").alias("n"),
              F.first("bits").alias("bits"), F.first("bands").alias("bands")))
 
-    spots = classes.select(F.explode("bands").alias("key"), "node", "n", "bits")
+    spots = classes.select(F.explode("bands").alias("key"), "node")
     crowded = tables.keep(spots.groupBy("key").agg(F.count("node").alias("size")).filter("size > 1"))
     shared = tables.keep(spots.join(crowded, "key"))
     central = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = tables.keep(shared.join(central, "node")
+    members = tables.keep(shared.join(central, "node").join(classes.select("node", "n", "bits"), "node")
                           .select("key", "node", "n", "bits", "weight", F.col("node").alias("component")))
     wanted = tables.keep(members.select("node").distinct().join(classes, "node")
                          .select("node", "row.doc_key", "row.text_id"))
-    texts = tables.keep(source.join(wanted, ["doc_key", "text_id"])
+    few = wanted.count() <= BROADCAST_KEYS
+    texts = tables.keep(source.join(F.broadcast(wanted) if few else wanted, ["doc_key", "text_id"])
                         .groupBy("node").agg(F.first("text").alias("text")))
     tables.drop(crowded, shared, wanted)
 
