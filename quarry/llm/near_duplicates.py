@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import add_columns, mix64, runs, shingles, words
@@ -104,17 +104,28 @@ def _confirmed(pairs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, round_no: int, percent: int) -> DataFrame:
-    """Pairs of each bucket's members with the bucket's centres of this round."""
-    part = F.pmod(F.xxhash64("node"), F.lit(1 if round_no else CENTRES))
-    centres = (members.groupBy("key", part.alias("part"))
-               .agg(F.max(F.struct("weight", "node", "n", "bits", "component")).alias("c")).drop("part"))
-    n, m = F.col("n"), F.col("c.n")
-    planes = [F.col("bits")[i].bitwiseXOR(F.col("c.bits")[i]) for i in range(4)]
-    different = planes[0].bitwiseOR(planes[1]).bitwiseOR(planes[2]).bitwiseOR(planes[3])
-    close = ((F.col("component") != F.col("c.component")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
-             & (F.bit_count(different) <= MAX_DIFFERENT))
-    return (members.join(centres, "key").filter(close)
-            .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
+    """Pairs of each bucket's members with the bucket's centres of this round.
+
+    A bucket's centres stand in one row, and a member's centres are put together over all
+    its buckets, so a pair that shares many buckets is made once.
+    """
+    parts = 1 if round_no else CENTRES
+    centre = F.struct("weight", "node", "n", "bits", "component")
+    part = F.pmod(F.xxhash64("node"), F.lit(parts))
+    centres = (members.groupBy("key").agg(*[F.max(F.when(part == i, centre)).alias(f"c{i}") for i in range(parts)])
+               .select("key", F.array_compact(F.array(*[f"c{i}" for i in range(parts)])).alias("centres")))
+
+    def close(c: Column) -> Column:
+        planes = [F.col("bits")[i].bitwiseXOR(c["bits"][i]) for i in range(4)]
+        different = planes[0].bitwiseOR(planes[1]).bitwiseOR(planes[2]).bitwiseOR(planes[3])
+        return ((F.col("component") != c["component"]) & (F.bit_count(different) <= MAX_DIFFERENT)
+                & (100 * F.least("n", c["n"]) >= percent * F.greatest("n", c["n"])))
+
+    found = F.transform(F.filter("centres", close), lambda c: c["node"])
+    return (members.join(centres, "key").select("node", found.alias("found")).filter(F.size("found") > 0)
+            .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+            .select("node", F.explode("found").alias("other"))
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int,
