@@ -8,10 +8,15 @@ from quarry.session import fresh_dir
 from quarry.sources.files import delete_own_folder
 
 
+#: Has Spark delete an execution's shuffle files at its end instead of at some later garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class WorkTables:
     """Writes a job's intermediate results and reads them back, which cuts their lineage.
 
-    The tables lie in shared storage, so a lost executor costs no earlier step. ``drop``
+    The tables lie in shared storage, so a lost executor costs no earlier step. A stored
+    table needs its shuffles no more, so their files go as soon as it is written. ``drop``
     deletes tables of this run that nothing reads any more.
     """
 
@@ -25,7 +30,12 @@ class WorkTables:
         """Write ``df`` and return the stored table."""
         self.written += 1
         path = f"{self.root}/t{self.written:05d}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = path
         return table
