@@ -128,6 +128,18 @@ def _candidates(members: DataFrame, round_no: int, percent: int) -> DataFrame:
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
+def _merged(labels: DataFrame, links: DataFrame, tables: WorkTables) -> DataFrame:
+    """``labels`` (node, component) with the components joined that new links (a, b) connect."""
+    of_a, of_b = (labels.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab")
+    between = links.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    joined = connected_components(between.distinct(), tables)
+    merged = tables.keep(
+        labels.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+        .select("node", F.coalesce("whole", "component").alias("component")))
+    tables.drop(joined)
+    return merged
+
+
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int,
              tables: WorkTables) -> tuple[DataFrame, DataFrame]:
     """A sketch row per document, and a row ``set_id, group`` per class of equal sets.
@@ -159,7 +171,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percen
                         .groupBy("node").agg(F.first("text").alias("text")))
     tables.drop(crowded, shared, wanted)
 
-    links, round_no = None, 0
+    labels, round_no = tables.keep(texts.select("node", F.col("node").alias("component"))), 0
     while True:
         pairs = tables.keep(_candidates(members, round_no, percent))
         found = tables.keep(_confirmed(
@@ -167,22 +179,20 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percen
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"),
             shingle_words, percent))
         tables.drop(pairs)
-        if links is not None and found.isEmpty():
+        if round_no and found.isEmpty():
             break
-        links = found if links is None else tables.keep(links.unionByName(found))
-        components = connected_components(links, tables)
-        now = members.drop("component").join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        unsettled = (now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .filter("low < high").select("key"))
         round_no += 1
-        members = tables.keep(now.join(tables.keep(unsettled), "key")
-                              .withColumn("weight", F.xxhash64("node", F.lit(round_no))))
-    tables.drop(texts)
+        merged = _merged(labels, found, tables)
+        now = members.drop("component").join(merged, "node")
+        unsettled = tables.keep(now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                                .filter("low < high").select("key"))
+        remaining = tables.keep(now.join(unsettled, "key").withColumn("weight", F.xxhash64("node", F.lit(round_no))))
+        tables.drop(labels, found, members, unsettled)
+        labels, members = merged, remaining
     groups = tables.keep(classes.select(F.col("node").alias("set_id"))
-                         .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+                         .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
                          .select("set_id", F.coalesce("component", "set_id").alias("group")))
-    tables.drop(classes, members)
+    tables.drop(texts, classes, members, labels)
     return sketches, groups
 
 
