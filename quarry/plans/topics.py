@@ -71,11 +71,12 @@ def word_counts(records: DataFrame) -> DataFrame:
     return count_by(message_words(values), ["word"], "n")
 
 
-def distinct_users_per_hour(records: DataFrame, lg_k: int = 14) -> DataFrame:
+def denied_per_hour(records: DataFrame) -> DataFrame:
+    """Denied audit commands per user and hour of record time, to surface accounts that probe for access."""
     recs = AU.audit_records(AU.audit_messages(records), keep=("timestamp",))
-    grouped = recs.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).alias("users"))
-    return grouped.select(F.col("w.start").alias("window_start"), "users")
+    return (recs.filter(F.col("allowed") == "false")
+            .groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "user_name")
+            .agg(F.count(F.lit(1)).alias("denied")))
 
 
 # ---------------------------------------------------------------- queries over stored tables
@@ -101,6 +102,10 @@ def user_command_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return user_command_counts(_records(spark, tables_dir))
 
 
+def denied_per_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return denied_per_hour(_records(spark, tables_dir))
+
+
 def topic_window_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_window_counts(_records(spark, tables_dir))
 
@@ -139,6 +144,10 @@ FROM ({AUDIT_RECORDS_SQL}) GROUP BY 1, 2"""
 USER_COMMAND_COUNTS_SQL = f"""
 SELECT user_name, command, allowed, count(*) AS n FROM ({AUDIT_RECORDS_SQL}) GROUP BY 1, 2, 3"""
 
+DENIED_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', CAST("timestamp" AS TIMESTAMP)) AS window_start, user_name, count(*) AS denied
+FROM ({AUDIT_RECORDS_SQL}) WHERE allowed = 'false' GROUP BY 1, 2"""
+
 MESSAGE_COUNTERS_SQL = f"""
 SELECT count(*) AS messages_in,
        count(*) FILTER (WHERE value IS NOT NULL AND regexp_matches(decode(value), {_AUDIT_RE})) AS records_out
