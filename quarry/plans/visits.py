@@ -196,14 +196,16 @@ def visits_per_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the command-line job
 
-def run_visit_job(spark: SparkSession, csv_path: str, out_dir: str, k: int = TOP_K) -> DataFrame:
+def run_visit_job(spark: SparkSession, csv_path: str, out_dir: str, k: int = TOP_K,
+                  multiline: bool = True) -> DataFrame:
     """Read a visitor log CSV and write the three rankings as text folders.
 
     Writes ``out_dir/visitors``, ``out_dir/visitees`` and ``out_dir/pairs``, one
     ``([k1,...],n)`` line per ranked key in rank order; an existing folder is an error.
-    Returns the typed rankings.
+    With ``multiline`` False, for logs without line breaks inside fields, many tasks can
+    share a large file. Returns the typed rankings.
     """
-    rankings = visit_rankings(csv_scan(spark, csv_path), k).persist()
+    rankings = visit_rankings(csv_scan(spark, csv_path, multiline), k).persist()
     try:
         lines = ranking_text(rankings)
         for name in RANKINGS:
@@ -219,10 +221,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="visitor log CSV file or folder, with a header line")
     parser.add_argument("output", help="output folder; must not exist")
     parser.add_argument("-k", type=int, default=TOP_K, help="rows per ranking")
+    parser.add_argument("--single-line", action="store_true",
+                        help="no field holds a line break, so that many tasks can share a large file")
     args = parser.parse_args(argv)
     from quarry.session import build_session
     spark = build_session("visit-rankings")
-    run_visit_job(spark, args.input, args.output, args.k)
+    run_visit_job(spark, args.input, args.output, args.k, multiline=not args.single_line)
 
 
 if __name__ == "__main__":

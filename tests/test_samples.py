@@ -11,6 +11,7 @@ from quarry.plans import links as L
 from quarry.plans import visits as V
 from quarry.session import fresh_dir
 from quarry.sources import broker as B
+from quarry.sources.files import csv_scan
 from quarry.streaming import audit as SU
 from quarry.streaming.runner import run_available
 
@@ -52,6 +53,22 @@ def test_visit_job_writes_ranked_text(spark, scratch):
         V.run_visit_job(spark, src, out)
 
 
+def test_single_line_logs_are_read_by_many_tasks(spark, scratch):
+    src = os.path.join(scratch, "visits.csv")
+    with open(src, "w", encoding="utf-8") as handle:
+        handle.write(VISITS_CSV)
+    largest = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        assert csv_scan(spark, src).rdd.getNumPartitions() == 1
+        assert csv_scan(spark, src, multiline=False).rdd.getNumPartitions() > 3
+        split = V.run_visit_job(spark, src, os.path.join(scratch, "split"), multiline=False)
+        whole = V.run_visit_job(spark, src, os.path.join(scratch, "whole"))
+        assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", largest)
+
+
 def test_rankings_with_k_above_key_count_and_empty_input(spark):
     visits = spark.createDataFrame([("A", None, "", "X", "Y")], ",".join(
         f"{c} string" for c in V.PAIR_KEY))
