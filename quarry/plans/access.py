@@ -72,14 +72,14 @@ def distinct_hosts_per_hour(records: DataFrame, lg_k: int = 14) -> DataFrame:
     return L.flatten_window(grouped).drop("window_end")
 
 
-def _watermarks(records: DataFrame, delay_seconds: int, batch_seconds: int) -> DataFrame:
+def _watermarks(counts: DataFrame, delay_seconds: int, batch_seconds: int) -> DataFrame:
     """Per arrival interval (``batch``), the watermark its records are held against.
 
     The running maximum of event time over earlier intervals is taken in two levels so
     that no window runs over the whole history in one task: within each day's intervals
     (one window partition per day), and over the maxima of earlier days (one row per day).
     """
-    per_batch = records.groupBy("batch").agg(F.max("ts").alias("max_ts"))
+    per_batch = counts.groupBy("batch").agg(F.max("latest").alias("max_ts"))
     per_day_count = 86400 // batch_seconds
     per_batch = per_batch.withColumn("day", F.floor(F.col("batch") / per_day_count))
     within_day = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,38 +91,39 @@ def _watermarks(records: DataFrame, delay_seconds: int, batch_seconds: int) -> D
             .select("batch", (earlier - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark")))
 
 
-def late_drop_flags(lines: DataFrame, delay_seconds: int = 600, batch_seconds: int = 100,
-                    window_seconds: int = 100) -> DataFrame:
-    """Records with the decision a watermarked stream makes on them.
+def late_drop_counts(lines: DataFrame, delay_seconds: int = 600, batch_seconds: int = 100,
+                     window_seconds: int = 100) -> DataFrame:
+    """Records per micro-batch and window, with the decision a watermarked stream makes on them.
 
     The stream takes micro-batch b to be the lines that arrived in the b-th
     ``batch_seconds`` interval. Batch b's watermark is the largest event time among
     records of all earlier batches minus ``delay_seconds``; a record is dropped when its
-    window ends at or before its batch's watermark.
+    window ends at or before its batch's watermark, so a batch's records of one window
+    share their fate. Their counts are checkpointed: the watermarks read them again, and
+    the lines are parsed once.
     """
-    records = L.access_records(lines, keep=["arrived_at"])
-    batch_us = batch_seconds * 1_000_000
-    records = records.withColumn("batch", F.floor(F.unix_micros("arrived_at") / batch_us))
-    marks = _watermarks(records, delay_seconds, batch_seconds)
-    window = F.window("ts", f"{window_seconds} seconds")
-    return (records.join(marks, "batch")
-            .select("ts", window.alias("window"),
-                    (F.col("watermark").isNotNull()
-                     & (F.col("window.end") <= F.col("watermark"))).alias("dropped")))
+    checkpoint_root(lines.sparkSession)
+    batch = F.floor(F.unix_micros("arrived_at") / (batch_seconds * 1_000_000)).alias("batch")
+    counts = (L.access_records(lines, keep=["arrived_at"])
+              .groupBy(batch, F.window("ts", f"{window_seconds} seconds").alias("window"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("latest")).checkpoint())
+    late = F.col("watermark").isNotNull() & (F.col("window.end") <= F.col("watermark"))
+    return (counts.join(_watermarks(counts, delay_seconds, batch_seconds), "batch")
+            .select("window", "n", late.alias("dropped")))
 
 
 def late_dropped_window_counts(lines: DataFrame, delay_seconds: int = 600) -> DataFrame:
     """Per-window counts of the records a 10-minute watermark keeps (open windows included)."""
-    flags = late_drop_flags(lines, delay_seconds)
-    return (flags.filter(~F.col("dropped")).groupBy("window").agg(F.count(F.lit(1)).alias("requests"))
+    kept = late_drop_counts(lines, delay_seconds).filter(~F.col("dropped"))
+    return (kept.groupBy("window").agg(F.sum("n").alias("requests"))
             .select(F.col("window.start").alias("window_start"), "requests"))
 
 
 def late_drop_summary(lines: DataFrame, delay_seconds: int = 600) -> DataFrame:
     """How many records the watermark keeps and drops."""
-    flags = late_drop_flags(lines, delay_seconds)
-    return flags.agg(F.count_if(~F.col("dropped")).alias("kept"),
-                     F.count_if("dropped").alias("dropped"))
+    of = lambda fate: F.coalesce(F.sum(F.when(fate, F.col("n"))), F.lit(0))
+    return late_drop_counts(lines, delay_seconds).agg(
+        of(~F.col("dropped")).alias("kept"), of(F.col("dropped")).alias("dropped"))
 
 
 def user_agent_profiles(lines: DataFrame) -> DataFrame:

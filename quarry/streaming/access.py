@@ -1,13 +1,11 @@
 """Access-log stream jobs: the combined report, all-time totals and hourly host estimates.
 
-``access_report_job`` parses each micro-batch once and feeds both report scopes from
-it. Per batch it stores mergeable partial statistics (count, sized count, sum, min and
-max) for the whole batch and for each 100-second window of event time, plus the batch's
-rejected lines, all under ``batch_id=N`` with overwrite. It then rewrites the report from
-the partials (merged into a compacted base every few batches), so the all-time row and
-the window rows always describe the same input and a replayed batch replaces its own
-partials. Late lines still count in their window. The module also keeps all-time
-statistics per key and hourly distinct-host estimates as streaming state.
+``access_report_job`` parses each micro-batch once, stores its rejected lines and merges its
+statistics (count, sized count, sum, minimum and maximum, overall and per 100-second window
+of event time) into the report of the batches before. The all-time row and the window rows
+therefore always describe the same input, and late lines still count in their window. The
+module also keeps all-time statistics per key, hourly distinct-host estimates, and window
+counts that leave out lines behind a watermark.
 """
 
 from __future__ import annotations
@@ -22,14 +20,13 @@ from quarry.operators import access_log as L
 from quarry.session import fresh_dir
 from quarry.sources.tables import stream_table
 from quarry.streaming.runner import run_available
-from quarry.streaming.tables import batch_writer, latest_by_key, read_batches, write_batch
+from quarry.streaming.tables import VersionedTable, current_rows, upsert_writer, write_batch
 
 LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True),
                              T.StructField("arrived_at", T.TimestampType(), True)])
-PARTIAL_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, requests BIGINT, sized BIGINT, "
-                  "total_bytes BIGINT, min_bytes BIGINT, max_bytes BIGINT")
-REPORT_COLUMNS = ("scope", "window_start", "window_end", "requests", "sized", "total_bytes",
-                  "min_bytes", "max_bytes", "avg_bytes")
+STATS_SCHEMA = "requests BIGINT, sized BIGINT, total_bytes BIGINT, min_bytes BIGINT, max_bytes BIGINT"
+REPORT_SCHEMA = f"scope STRING, window_start TIMESTAMP, window_end TIMESTAMP, {STATS_SCHEMA}, avg_bytes DOUBLE"
+LATENESS_SCHEMA = "window_start TIMESTAMP, requests BIGINT, dropped BIGINT, latest TIMESTAMP"
 
 
 def _partials(records: DataFrame, keys) -> DataFrame:
@@ -41,102 +38,58 @@ def _partials(records: DataFrame, keys) -> DataFrame:
 
 def _merged(partials: DataFrame, keys) -> DataFrame:
     """Final statistics from partial ones, including the average size."""
-    total = F.sum("total_bytes")
-    sized = F.sum("sized")
+    total, sized = F.sum("total_bytes"), F.sum("sized")
     return partials.groupBy(*keys).agg(
-        F.sum("requests").cast("bigint").alias("requests"), sized.cast("bigint").alias("sized"),
-        total.cast("bigint").alias("total_bytes"), F.min("min_bytes").alias("min_bytes"),
-        F.max("max_bytes").alias("max_bytes"),
+        F.sum("requests").alias("requests"), sized.alias("sized"), total.alias("total_bytes"),
+        F.min("min_bytes").alias("min_bytes"), F.max("max_bytes").alias("max_bytes"),
         F.when(sized > 0, total / sized).alias("avg_bytes"))
 
 
-def _partials_since_compaction(spark: SparkSession, out: str, upto_batch: int | None) -> DataFrame:
-    """Partial statistics covering batches up to ``upto_batch`` (all when None).
-
-    They are the newest compacted base written for an earlier batch, plus the batch
-    partials written after it. Old partial folders are skipped by partition pruning.
-    """
-    partials = read_batches(spark, os.path.join(out, "partials"), PARTIAL_SCHEMA)
-    if upto_batch is not None:
-        partials = partials.filter(F.col("batch_id") <= upto_batch)
-    compacted = read_batches(spark, os.path.join(out, "compacted"), PARTIAL_SCHEMA)
-    if upto_batch is not None:
-        compacted = compacted.filter(F.col("batch_id") < upto_batch)
-    base_id = compacted.agg(F.max("batch_id")).first()[0]
-    if base_id is None:
-        return partials.drop("batch_id")
-    base = compacted.filter(F.col("batch_id") == base_id).drop("batch_id")
-    return base.unionByName(partials.filter(F.col("batch_id") > base_id).drop("batch_id"))
-
-
-def _merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial statistics per window (NULL window = the all-time scope)."""
-    return partials.groupBy("window_start", "window_end").agg(
-        F.sum("requests").cast("bigint").alias("requests"),
-        F.sum("sized").cast("bigint").alias("sized"),
-        F.sum("total_bytes").cast("bigint").alias("total_bytes"),
-        F.min("min_bytes").alias("min_bytes"), F.max("max_bytes").alias("max_bytes"))
-
-
-def report_from_partials(spark: SparkSession, out: str, upto_batch: int | None = None) -> DataFrame:
-    """The report: one 'total' row and one 'window' row per window holding a record."""
-    partials = _partials_since_compaction(spark, out, upto_batch)
-    windows = _merged(partials.filter(F.col("window_start").isNotNull()),
-                      ["window_start", "window_end"]).select(F.lit("window").alias("scope"), "*")
-    total = (_merged(partials.filter(F.col("window_start").isNull()), [])
-             .filter(F.col("requests") > 0)
-             .select(F.lit("total").alias("scope"),
-                     F.lit(None).cast("timestamp").alias("window_start"),
-                     F.lit(None).cast("timestamp").alias("window_end"), "*"))
-    return total.unionByName(windows).select(*REPORT_COLUMNS)
-
-
-def access_report_job(lines: DataFrame, out: str, compact_every: int = 20):
+def access_report_job(lines: DataFrame, out: str):
     """The whole access-log report job over a stream of ``value, arrived_at`` lines.
 
-    Every ``compact_every`` batches the partials are merged into a compacted base under
-    ``out/compacted/batch_id=N``, so rewriting the report reads a bounded number of
-    partial folders however long the stream runs.
+    Rejected lines go to ``out/rejects``; ``access_report`` reads the current report.
     """
+    report = VersionedTable(os.path.join(out, "report"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = L.with_record(batch).persist()
         try:
-            records = parsed.filter(F.col("record").isNotNull()).select("record.*")
             rejects = parsed.filter(F.col("record").isNull()).drop("record")
             write_batch(rejects, os.path.join(out, "rejects"), batch_id)
-            by_window = L.flatten_window(_partials(records, [L.windowed(records, "100 seconds")]))
-            overall = _partials(records, []).select(
-                F.lit(None).cast("timestamp").alias("window_start"),
-                F.lit(None).cast("timestamp").alias("window_end"), "*")
-            write_batch(overall.unionByName(by_window), os.path.join(out, "partials"), batch_id)
+            records = parsed.filter(F.col("record").isNotNull()).select("record.*")
+            windows = L.flatten_window(_partials(records, [L.windowed(records, "100 seconds")]))
+            scopes = F.expr("array(struct('window' AS scope, window_start, window_end), struct('total' AS scope, "
+                            "CAST(NULL AS TIMESTAMP) AS window_start, CAST(NULL AS TIMESTAMP) AS window_end))")
+            both = windows.select(F.inline(scopes), *windows.columns[2:])
+            before = report.read(batch.sparkSession, REPORT_SCHEMA, before=batch_id).drop("avg_bytes")
+            report.replace(_merged(before.unionByName(both), ["scope", "window_start", "window_end"]), batch_id)
         finally:
             parsed.unpersist()
-        spark = batch.sparkSession
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            merged = _merge_partials(_partials_since_compaction(spark, out, batch_id))
-            write_batch(merged, os.path.join(out, "compacted"), batch_id)
-        (report_from_partials(spark, out, batch_id)
-         .write.mode("overwrite").parquet(os.path.join(out, "report")))
 
     return lines.writeStream.foreachBatch(per_batch)
 
 
+def access_report(spark: SparkSession, out: str) -> DataFrame:
+    """The report: one 'total' row and one 'window' row per window holding a record."""
+    return current_rows(spark, os.path.join(out, "report"), REPORT_SCHEMA)
+
+
 def stats_by_key_job(lines: DataFrame, out: str, keys=("host",)):
     """All-time statistics per key as streaming state, upserted after every batch."""
     records = L.access_records(lines)
     return (_partials(records, list(keys)).writeStream.outputMode("update")
-            .foreachBatch(batch_writer(out)))
+            .foreachBatch(upsert_writer(out, list(keys))))
+
+
+def _with_average(stats: DataFrame) -> DataFrame:
+    return stats.withColumn("avg_bytes", F.when(F.col("sized") > 0, F.col("total_bytes") / F.col("sized")))
 
 
 def stats_by_key(spark: SparkSession, out: str, keys=("host",), key_types=("STRING",)) -> DataFrame:
-    """The current per-key statistics from the upserted batches, with the average size."""
+    """The current per-key statistics, with the average size."""
     key_schema = ", ".join(f"{k} {t}" for k, t in zip(keys, key_types))
-    latest = latest_by_key(spark, out, list(keys),
-                           f"{key_schema}, requests BIGINT, sized BIGINT, total_bytes BIGINT, "
-                           "min_bytes BIGINT, max_bytes BIGINT")
-    return latest.withColumn("avg_bytes", F.when(F.col("sized") > 0,
-                                                 F.col("total_bytes") / F.col("sized")))
+    return _with_average(current_rows(spark, out, f"{key_schema}, {STATS_SCHEMA}"))
 
 
 def stats_by_host_job(lines: DataFrame, out: str):
@@ -150,18 +103,12 @@ def stats_by_host(spark: SparkSession, out: str) -> DataFrame:
 
 def stats_overall_job(lines: DataFrame, out: str):
     """All-time statistics over every record as streaming state (complete output)."""
-    records = L.access_records(lines)
-    return (_partials(records, []).writeStream.outputMode("complete")
-            .foreachBatch(batch_writer(out)))
+    return (_partials(L.access_records(lines), []).writeStream.outputMode("complete")
+            .foreachBatch(VersionedTable(out).replace))
 
 
 def stats_overall(spark: SparkSession, out: str) -> DataFrame:
-    stored = read_batches(spark, out, "requests BIGINT, sized BIGINT, total_bytes BIGINT, "
-                                      "min_bytes BIGINT, max_bytes BIGINT")
-    last = stored.agg(F.max("batch_id").alias("b"))
-    latest = stored.join(last, stored.batch_id == last.b).drop("batch_id", "b")
-    return latest.withColumn("avg_bytes", F.when(F.col("sized") > 0,
-                                                 F.col("total_bytes") / F.col("sized")))
+    return _with_average(current_rows(spark, out, STATS_SCHEMA))
 
 
 def hosts_per_hour_job(lines: DataFrame, out: str, lg_k: int = 14):
@@ -171,12 +118,11 @@ def hosts_per_hour_job(lines: DataFrame, out: str, lg_k: int = 14):
         F.count(F.lit(1)).alias("requests"),
         F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).alias("hosts"))
     return (hourly.select(F.col("w.start").alias("window_start"), "requests", "hosts")
-            .writeStream.outputMode("update").foreachBatch(batch_writer(out)))
+            .writeStream.outputMode("update").foreachBatch(upsert_writer(out, ["window_start"])))
 
 
 def hosts_per_hour(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_key(spark, out, ["window_start"],
-                         "window_start TIMESTAMP, requests BIGINT, hosts BIGINT")
+    return current_rows(spark, out, "window_start TIMESTAMP, requests BIGINT, hosts BIGINT")
 
 
 def with_arrival_time(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -184,19 +130,44 @@ def with_arrival_time(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.select(F.col(value).alias("value"), F.current_timestamp().alias("arrived_at"))
 
 
-def watermarked_window_counts_job(lines: DataFrame, out: str, delay: str = "10 minutes",
+def watermarked_window_counts_job(lines: DataFrame, out: str, delay_seconds: int = 600,
                                   length: str = "100 seconds"):
-    """Event-time window counts that drop records arriving after the watermark passed.
+    """Event-time window counts without the records that arrive after their window has closed.
 
-    Spark sets each micro-batch's watermark to the largest event time seen in earlier
-    batches minus ``delay`` and drops records whose window it has closed; open windows
-    keep updating and are upserted after every batch.
+    A batch's watermark is the largest event time among the records of all earlier batches
+    minus ``delay_seconds``; records of windows that end at or before it are dropped and
+    counted. Spark's own watermark reaches late rows one batch later, so the watermark is
+    kept in the stored table here.
     """
-    records = L.access_records(lines).withWatermark("ts", delay)
-    counts = records.groupBy(F.window("ts", length).alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"))
-    return (counts.select(F.col("w.start").alias("window_start"), "requests")
-            .writeStream.outputMode("update").foreachBatch(batch_writer(out)))
+    table = VersionedTable(out)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        before = table.read(batch.sparkSession, LATENESS_SCHEMA, before=batch_id)
+        latest = before.agg(F.max(F.unix_micros("latest"))).first()[0]
+        arrived = L.access_records(batch).groupBy(F.window("ts", length).alias("w")).agg(
+            F.count(F.lit(1)).alias("n"), F.max("ts").alias("latest"))
+        late = F.lit(False) if latest is None else (
+            F.unix_micros("w.end") <= F.lit(latest - delay_seconds * 1_000_000))
+        counts = arrived.select(F.col("w.start").alias("window_start"), F.when(late, 0).otherwise(F.col("n")).alias("requests"),
+                                F.when(late, F.col("n")).otherwise(0).alias("dropped"), "latest")
+        table.replace(before.unionByName(counts).groupBy("window_start").agg(
+            F.sum("requests").alias("requests"), F.sum("dropped").alias("dropped"),
+            F.max("latest").alias("latest")), batch_id)
+
+    return lines.writeStream.foreachBatch(per_batch)
+
+
+def watermarked_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Kept records per window."""
+    stored = current_rows(spark, out, LATENESS_SCHEMA)
+    return stored.filter("requests > 0").select("window_start", "requests")
+
+
+def watermarked_drop_counts(spark: SparkSession, out: str) -> DataFrame:
+    """How many records the watermark has kept and dropped so far."""
+    return current_rows(spark, out, LATENESS_SCHEMA).agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("kept"),
+        F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"))
 
 
 # ---------------------------------------------------------------- runs over stored lines
@@ -209,7 +180,7 @@ def access_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "access-report")
     out = os.path.join(work, "out")
     run_available(access_report_job(_replay(spark, tables_dir), out), os.path.join(work, "checkpoint"))
-    return spark.read.parquet(os.path.join(out, "report"))
+    return access_report(spark, out)
 
 
 def hosts_per_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from quarry.session import fresh_dir
 from quarry.sources import broker as B
 from quarry.sources.tables import stream_table
 from quarry.streaming.runner import DEFAULT_INTERVAL, run_available, run_stream
-from quarry.streaming.tables import batch_writer, latest_by_key, read_batches, write_batch
+from quarry.streaming.tables import current_rows, read_batches, upsert_writer, write_batch
 
 BATCH_VIEW = "audit_records"
 BATCH_COUNT_SQL = f"""
@@ -77,14 +77,14 @@ def total_counters(spark: SparkSession, out: str) -> DataFrame:
 
 
 def running_command_job(records: DataFrame, out: str):
-    """All-time command totals as streaming state; changed totals are stored per batch."""
+    """All-time command totals as streaming state; each batch upserts the changed ones into a table keyed by command."""
     recs = AU.audit_records(AU.audit_messages(records), keep=())
     totals = recs.groupBy("command").agg(F.count(F.lit(1)).alias("invocation_count"))
-    return totals.writeStream.outputMode("update").foreachBatch(batch_writer(out))
+    return totals.writeStream.outputMode("update").foreachBatch(upsert_writer(out, ["command"]))
 
 
 def running_command_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_key(spark, out, ["command"], "command STRING, invocation_count BIGINT")
+    return current_rows(spark, out, "command STRING, invocation_count BIGINT")
 
 
 def users_per_hour_job(records: DataFrame, out: str, lg_k: int = 14):
@@ -93,11 +93,11 @@ def users_per_hour_job(records: DataFrame, out: str, lg_k: int = 14):
     hourly = recs.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).alias("users"))
     return (hourly.select(F.col("w.start").alias("window_start"), "users")
-            .writeStream.outputMode("update").foreachBatch(batch_writer(out)))
+            .writeStream.outputMode("update").foreachBatch(upsert_writer(out, ["window_start"])))
 
 
 def users_per_hour(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_key(spark, out, ["window_start"], "window_start TIMESTAMP, users BIGINT")
+    return current_rows(spark, out, "window_start TIMESTAMP, users BIGINT")
 
 
 # ---------------------------------------------------------------- runs over stored records

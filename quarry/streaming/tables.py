@@ -1,52 +1,95 @@
-"""Result tables written one micro-batch at a time.
+"""Tables that stream jobs write one micro-batch at a time.
 
-``write_batch`` overwrites ``folder/batch_id=N``; a replayed batch therefore replaces its
-earlier output. Readers either combine all batches (``read_batches``) or take, per key,
-the row of the latest batch (``latest_by_key``), which turns a stream of changed rows
-(update output mode) into an upserted table keyed by the grouping columns.
+``write_batch`` logs a batch's rows under ``folder/batch_id=N``, for ``read_batches`` to
+combine. ``VersionedTable`` holds current values instead, such as one row per key: every
+batch writes the next version of the whole table.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.sources.files import delete_own_folder
+from quarry.sources.tables import is_folder
 
-def write_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
-
-
-def batch_writer(folder: str):
-    """A ``foreachBatch`` function that stores each micro-batch's rows under its id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, folder, batch_id)
-    return write
+#: Batches whose versions stay: a reader may hold the one before the newest, and a replay starts from it.
+KEPT_BATCHES = 2
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+def write_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Store a micro-batch's rows; a replayed batch replaces its earlier output."""
+    batch.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """All stored batches, with their ``batch_id``; empty (with ``schema``) before the first."""
-    if not _exists(spark, folder):
+    if not is_folder(spark, folder):
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("batch_id", F.lit(None).cast("long"))
     return spark.read.parquet(folder)
 
 
-def latest_by_key(spark: SparkSession, folder: str, keys: Sequence[str],
-                  schema: StructType | str) -> DataFrame:
-    """Per key, the columns of the row written by the latest batch."""
-    stored = read_batches(spark, folder, schema)
-    values = [c for c in stored.columns if c not in keys and c != "batch_id"]
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+class VersionedTable:
+    """A stored table that each micro-batch replaces as a whole.
+
+    A version is a folder of its own, named by batch and time of writing, so a reader never
+    meets a half-written table: it takes the newest version whose write has finished. A
+    replayed batch starts again from the version before it and so changes nothing. Older
+    versions are deleted by the run that wrote them; the last ones of a stopped run stay.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.written: list[tuple[int, str]] = []
+
+    def _finished(self, spark: SparkSession) -> list[str]:
+        if not is_folder(spark, self.folder):
+            return []
+        jvm = spark.sparkContext._jvm
+        place = jvm.org.apache.hadoop.fs.Path(self.folder)
+        files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = [status.getPath() for status in files.listStatus(place)]
+        return sorted(p.getName() for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+    def read(self, spark: SparkSession, schema: StructType | str, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest of a batch earlier than ``before``; empty if there is none."""
+        names = [n for n in self._finished(spark) if before is None or int(n.split("-")[0]) < before]
+        if not names:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(os.path.join(self.folder, names[-1]))
+
+    def replace(self, table: DataFrame, batch_id: int) -> None:
+        """Write ``table`` as the version of ``batch_id`` and delete this run's superseded ones."""
+        path = os.path.join(self.folder, f"{batch_id:012d}-{time.time_ns():020d}")
+        table.write.parquet(path)
+        self.written.append((batch_id, path))
+        kept = sorted({batch for batch, _ in self.written})[-KEPT_BATCHES:]
+        for batch, old in self.written:
+            if batch not in kept:
+                delete_own_folder(table.sparkSession, old, self.folder)
+        self.written = [(batch, old) for batch, old in self.written if batch in kept]
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """The next version: ``rows``, one per key, and the rows of all other keys as they were."""
+        values = [c for c in rows.columns if c not in keys]
+        stored = self.read(rows.sparkSession, rows.schema, before=batch_id)
+        both = stored.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+        current = both.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        self.replace(current.select(*keys, "_row.*"), batch_id)
+
+
+def upsert_writer(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps the latest row of every key (update output mode)."""
+    table = VersionedTable(folder)
+    return lambda batch, batch_id: table.upsert(batch, keys, batch_id)
+
+
+def current_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of a versioned table as of its last finished batch."""
+    return VersionedTable(folder).read(spark, schema)

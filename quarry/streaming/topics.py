@@ -13,7 +13,7 @@ from quarry.session import fresh_dir
 from quarry.sources import broker as B
 from quarry.sources.tables import stream_table
 from quarry.streaming.runner import run_available
-from quarry.streaming.tables import batch_writer, latest_by_key
+from quarry.streaming.tables import current_rows, upsert_writer
 
 DEFAULT_TOPICS = ("audit", INPUT_TOPIC)
 
@@ -47,11 +47,11 @@ def word_count_job(records: DataFrame, out: str, topic: str = INPUT_TOPIC):
     """Running count of each word of the digit messages, upserted after every batch."""
     values = B.message_values(records.filter(F.col("topic") == topic))
     totals = count_by(message_words(values), ["word"], "n")
-    return totals.writeStream.outputMode("update").foreachBatch(batch_writer(out))
+    return totals.writeStream.outputMode("update").foreachBatch(upsert_writer(out, ["word"]))
 
 
 def word_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_key(spark, out, ["word"], "word STRING, n BIGINT")
+    return current_rows(spark, out, "word STRING, n BIGINT")
 
 
 # ---------------------------------------------------------------- runs over stored records

@@ -1,8 +1,7 @@
 """Streaming row counts per time window, kept as state and upserted after every batch.
 
 A window's count changes while rows for it keep arriving, so the job runs in update
-mode and stores the changed windows per micro-batch; reading the latest row per window
-gives the current counts. No watermark is set, so late rows still count in their window.
+mode and upserts the changed windows into a table with one row per window. No watermark is set, so late rows still count in their window.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from quarry.session import fresh_dir
 from quarry.sources.broker import BROKER_SCHEMA
 from quarry.sources.tables import stream_table
 from quarry.streaming.runner import run_available
-from quarry.streaming.tables import batch_writer, latest_by_key
+from quarry.streaming.tables import current_rows, upsert_writer
 
 
 def window_counts_job(rows: DataFrame, time_column: str, out: str, count_name: str,
@@ -26,12 +25,12 @@ def window_counts_job(rows: DataFrame, time_column: str, out: str, count_name: s
         F.count(F.lit(1)).alias(count_name))
     return (counts.select(F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), count_name)
-            .writeStream.outputMode("update").foreachBatch(batch_writer(out)))
+            .writeStream.outputMode("update").foreachBatch(upsert_writer(out, ["window_start"])))
 
 
 def window_counts(spark: SparkSession, out: str, count_name: str) -> DataFrame:
-    return latest_by_key(spark, out, ["window_start"],
-                         f"window_start TIMESTAMP, window_end TIMESTAMP, {count_name} BIGINT")
+    return current_rows(spark, out,
+                        f"window_start TIMESTAMP, window_end TIMESTAMP, {count_name} BIGINT")
 
 
 def arrival_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

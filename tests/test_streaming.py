@@ -119,47 +119,63 @@ def test_access_stats_streams(spark, sf001):
                      A.ACCESS_STATS_OVERALL_SQL, sf001)
 
 
-def test_access_report_with_compaction_and_restart(spark, sf001, scratch):
+def test_access_report_survives_restart(spark, sf001, scratch):
     lines = spark.read.parquet(os.path.join(sf001, "access_lines.parquet"))
     staged = os.path.join(scratch, "staged")
     lines.repartitionByRange(6, "arrived_at").write.parquet(staged)
     parts = sorted(p for p in os.listdir(staged) if p.startswith("part-"))
     landing = os.path.join(scratch, "access.parquet")
     os.makedirs(landing)
-    work = fresh_dir(spark, "report-compaction")
+    work = fresh_dir(spark, "report-restart")
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
     for group in (parts[:3], parts[3:]):
         for name in group:
             os.rename(os.path.join(staged, name), os.path.join(landing, name))
         stream = stream_table(spark, scratch, "access", SA.LINES_SCHEMA, max_files_per_trigger=1)
-        run_available(SA.access_report_job(stream, out, compact_every=2), checkpoint)
-    assert len(os.listdir(os.path.join(out.replace("file:", ""), "compacted"))) >= 2
-    report = spark.read.parquet(os.path.join(out, "report"))
-    assert_same_rows(report, SA.ACCESS_REPORT_SQL, sf001)
+        run_available(SA.access_report_job(stream, out), checkpoint)
+    assert len(os.listdir(os.path.join(out.replace("file:", ""), "report"))) == 4  # two of each run
+    assert_same_rows(SA.access_report(spark, out), SA.ACCESS_REPORT_SQL, sf001)
     rejects = spark.read.parquet(os.path.join(out, "rejects")).drop("batch_id")
     from quarry.plans import access as A
     assert_same_rows(rejects.select("value", "arrived_at"), A.ACCESS_REJECTS_SQL, sf001)
 
 
 def test_watermark_drops_lines_behind_it(spark, scratch):
-    # made-up access lines: a batch at 01:00, then a line from midnight and one at 01:00:30
-    first = ['10.0.0.1 - - [01/Jan/2024:01:00:00 +0000] "GET /a HTTP/1.1" 200 1']
-    second = ['10.0.0.2 - - [01/Jan/2024:00:00:00 +0000] "GET /b HTTP/1.1" 200 1',
-              '10.0.0.3 - - [01/Jan/2024:01:00:30 +0000] "GET /c HTTP/1.1" 200 1']
-    landing = os.path.join(scratch, "late.parquet")
+    # made-up access lines, one list per 100-second arrival interval
     import datetime as dt
-    now = dt.datetime(2024, 1, 1, 2, 0, tzinfo=dt.timezone.utc)
-    work = fresh_dir(spark, "watermark")
-    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    for i, batch in enumerate((first, second)):
-        spark.createDataFrame([(v, now) for v in batch], SA.LINES_SCHEMA).coalesce(1).write.parquet(
-            os.path.join(landing, f"b{i}"))
-        stream = stream_table(spark, scratch, "late", SA.LINES_SCHEMA, max_files_per_trigger=1)
-        run_available(SA.watermarked_window_counts_job(stream, out), checkpoint)
-    from quarry.streaming.tables import latest_by_key
-    got = {r.window_start.strftime("%H:%M:%S"): r.requests
-           for r in latest_by_key(spark, out, ["window_start"], "window_start TIMESTAMP, requests BIGINT").collect()}
-    assert got == {"01:00:00": 2}
+
+    from quarry.plans import access as A
+    line = '10.0.0.1 - - [01/Jan/2024:{} +0000] "GET /a HTTP/1.1" 200 1'
+    batches = [["01:00:00"], ["00:00:00", "01:00:30", "00:48:00"], ["00:50:10", "02:00:00"], ["01:45:00", "01:59:00"]]
+    start = dt.datetime(2024, 1, 1, 3, 0, tzinfo=dt.timezone.utc)
+    landing = os.path.join(scratch, "late.parquet")
+    for i, times in enumerate(batches):
+        rows = [(line.format(t), start + dt.timedelta(seconds=100 * i)) for t in times]
+        spark.createDataFrame(rows, SA.LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        os.utime(next(e.path for e in os.scandir(os.path.join(landing, f"b{i}")) if e.name.endswith(".parquet")),
+                 (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(scratch, "out")
+    stream = stream_table(spark, scratch, "late", SA.LINES_SCHEMA, max_files_per_trigger=1)
+    run_available(SA.watermarked_window_counts_job(stream, out), os.path.join(scratch, "checkpoint"))
+    lines = spark.read.parquet(*[os.path.join(landing, f"b{i}") for i in range(len(batches))])
+    got = {r.window_start: r.requests for r in SA.watermarked_window_counts(spark, out).collect()}
+    assert got == {r.window_start: r.requests for r in A.late_dropped_window_counts(lines).collect()}
+    assert SA.watermarked_drop_counts(spark, out).first() == A.late_drop_summary(lines).first() == (5, 3)
+
+
+def test_keyed_table_over_many_batches(spark, scratch):
+    from quarry.streaming.tables import current_rows, upsert_writer
+    out, schema = os.path.join(scratch, "totals"), "word STRING, n BIGINT"
+    write = upsert_writer(out, ["word"])
+    for i in range(6):
+        write(spark.createDataFrame([("a", i), (None, 10 * i), (f"only {i}", 1)], schema), i)
+        assert len(os.listdir(out)) <= 2
+    want = {("a", 5), (None, 50), *((f"only {i}", 1) for i in range(6))}
+    rows = lambda: [tuple(r) for r in current_rows(spark, out, schema).collect()]
+    assert len(rows()) == len(want) and set(rows()) == want
+    # another run replays the last batch
+    upsert_writer(out, ["word"])(spark.createDataFrame([("a", 5), (None, 50), ("only 5", 1)], schema), 5)
+    assert len(rows()) == len(want) and set(rows()) == want
 
 
 def test_dedup_holds_across_restart(spark, sf001, scratch):
@@ -200,4 +216,4 @@ def test_replayed_batch_replaces_its_output(spark, sf001, scratch):
     stream = stream_table(spark, scratch, "replay", SA.LINES_SCHEMA, max_files_per_trigger=1)
     run_available(SA.access_report_job(stream, out), checkpoint)
     assert os.path.exists(os.path.join(checkpoint, "commits", str(commits[-1])))
-    assert_same_rows(spark.read.parquet(os.path.join(out, "report")), SA.ACCESS_REPORT_SQL, sf001)
+    assert_same_rows(SA.access_report(spark, out), SA.ACCESS_REPORT_SQL, sf001)
