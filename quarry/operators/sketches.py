@@ -1,80 +1,50 @@
 """Bounded-memory summaries: distinct-count estimates and frequent-key summaries.
 
-Both are mergeable, so Spark computes them per partition and combines them with an
-ordinary shuffle; no task ever holds more than the summary's fixed size.
+Both are Spark's mergeable sketch aggregates: one pass, combined before the shuffle, and no
+task ever holds more than the sketch's fixed size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import checkpoint_root
+#: Items an approx_top_k sketch tracks at least; it is exact while there are no more keys than that.
+LEAST_TRACKED = 10_000
 
 
 def distinct_estimates(df: DataFrame, families: Mapping[str, Sequence[str]],
                        exact_below: int = 1000, rsd: float = 0.015) -> DataFrame:
     """One row with an estimated distinct count per family of key columns.
 
-    One pass computes HyperLogLog++ estimates (relative standard deviation ``rsd``) of
-    the 64-bit hash of each key. HyperLogLog++ keeps the largest register values, so the
-    estimates depend only on the set of keys, not on row order or partitioning. A
-    family whose estimate is small enough that its exact count may lie below
-    ``exact_below`` is counted exactly instead (a scalar subquery, cheap because its key
-    set is small); the other columns come from the stored one-row first pass.
+    One pass takes two sketches of the 64-bit hashes of each family's keys. A theta sketch
+    keeps the first 4,096 distinct hashes themselves, so its count is exact where it is
+    below ``exact_below`` (4,096 at most). Beyond that the result is the HyperLogLog++
+    estimate (relative standard deviation ``rsd``), which depends only on the set of keys,
+    not on row order or partitioning.
     """
-    checkpoint_root(df.sparkSession)
-    first = df.agg(*[
-        F.approx_count_distinct(F.xxhash64(*cols), rsd).alias(name)
-        for name, cols in families.items()]).checkpoint()
-    values = first.first()
-    # 10 standard deviations above the cut-off: an exact count below it cannot hide here.
-    margin = exact_below * (1 + 10 * rsd) + 10
-    columns = []
-    for name, cols in families.items():
-        if values[name] <= margin:
-            exact = df.agg(F.count_distinct(*[F.col(c) for c in cols])).scalar()
-            columns.append(exact.alias(name))
-        else:
-            columns.append(F.col(name))
-    return first.select(*columns)
+    def estimate(cols: Sequence[str]):
+        key = F.xxhash64(*cols)
+        few = F.theta_sketch_estimate(F.theta_sketch_agg(key))
+        return F.when(few < exact_below, few).otherwise(F.approx_count_distinct(key, rsd))
 
-
-def _misra_gries(keys: list[str], capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: pd.Series | None = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = batch.groupby(keys, sort=False, dropna=False).size()
-            summary = counts if summary is None else summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        if summary is not None and len(summary):
-            out = summary.astype("int64").rename("n_estimate").reset_index()
-            yield out[keys + ["n_estimate"]]
-    return summarize
+    return df.agg(*[estimate(cols).alias(name) for name, cols in families.items()])
 
 
 def frequent_keys(df: DataFrame, keys: Sequence[str], error: float) -> DataFrame:
-    """Frequent keys with lower-bound counts, in one pass of bounded memory.
+    """Frequent keys with estimated counts, in one pass of bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters, so a
-    partition of ``N_p`` rows undercounts any key by at most ``error * N_p``. Summing the
-    partition summaries per key (a normal shuffle of at most that many rows per
-    partition) undercounts by at most ``error * N`` overall, and every key with more
-    than ``error * N`` rows is present. Key columns must be strings without NULLs.
+    Each estimate is within ``error * N`` of the key's count, N being the number of rows,
+    and every key with more rows than that is present. Key columns must be strings without
+    NULLs.
     """
-    keys = list(keys)
-    capacity = math.ceil(round(1 / error, 6))
-    schema = T.StructType([T.StructField(k, T.StringType(), False) for k in keys]
-                          + [T.StructField("n_estimate", T.LongType(), False)])
-    partial = df.select(*keys).mapInPandas(_misra_gries(keys, capacity), schema)
-    return partial.groupBy(*keys).agg(F.sum("n_estimate").alias("n_estimate"))
+    schema = T.StructType([T.StructField(k, T.StringType(), False) for k in keys])
+    listed = math.ceil(round(1 / error, 6))
+    tracked = max(LEAST_TRACKED, 4 * listed)  # the sketch errs by at most 3.5 / tracked
+    found = df.agg(F.call_function("approx_top_k", F.to_json(F.struct(*keys)), F.lit(listed), F.lit(tracked)).alias("found"))
+    return (found.select(F.inline("found")).select(F.from_json("item", schema).alias("key"), F.col("count").alias("n_estimate"))
+            .select("key.*", "n_estimate"))

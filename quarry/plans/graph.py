@@ -3,10 +3,9 @@
 The graph's nodes are the titled ids 0..N-1 and its arcs are the distinct
 ``(src, dst)`` pairs of valid adjacency lines with both ends below N (self-links
 included). Every loop is a sequence of DataFrame joins and aggregations; each round's
-state is cut from its lineage (a reliable checkpoint, or a parquet table written and
-read back, both in the shared checkpoint folder), so plans stay short and a lost
-executor recomputes one round at most. Tables of finished rounds are deleted by the run
-that wrote them. Spark's driver only reads one number per round to decide when to stop.
+state is written as a table in the shared checkpoint folder and read back, so plans stay
+short and a lost executor recomputes one round at most. Tables of finished rounds are deleted
+by the run that wrote them. Arcs that every round joins are partitioned once and kept. Spark's driver only reads one number per round to decide when to stop.
 Joins on node ids are left to adaptive execution, which splits the oversized partitions
 that hub pages (nodes with a large share of all arcs) would otherwise put into one task.
 """
@@ -17,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import adjacency as A
-from quarry.sources.files import delete_own_folder
-from quarry.session import checkpoint_root, fresh_dir
 from quarry.sources.tables import read_table
+from quarry.sources.work import WorkTables
+
+#: Arcs in one partition of the kept arcs (about 100 MB).
+ARCS_PER_PARTITION = 4_000_000
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[int, DataFrame]:
@@ -30,40 +31,12 @@ def _graph(spark: SparkSession, tables_dir: str) -> tuple[int, DataFrame]:
     return node_count, arcs
 
 
-class RoundTables:
-    """Materialized state of an iterative job, with its lineage cut.
-
-    By default each state is a reliable checkpoint in the shared checkpoint folder.
-    With ``as_tables`` it is written as a parquet table in a fresh folder there and read
-    back instead: a checkpointed DataFrame keeps its originating plan, and a loop that
-    joins its state with itself every round (as the component labelling does) makes
-    those plans, and the time to plan each round, grow round after round.
-    """
-
-    def __init__(self, spark: SparkSession, purpose: str, as_tables: bool = False):
-        self.spark = spark
-        self.root = fresh_dir(spark, purpose)
-        self.as_tables = as_tables
-        self.paths: dict[int, str] = {}
-        self.written = 0
-        checkpoint_root(spark)
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Materialize ``df`` and return it with its lineage cut."""
-        if not self.as_tables:
-            return df.checkpoint()
-        self.written += 1
-        path = f"{self.root}/t{self.written:05d}"
-        df.write.parquet(path)
-        table = self.spark.read.parquet(path)
-        self.paths[id(table)] = path
-        return table
-
-    def drop(self, table: DataFrame) -> None:
-        """Delete a table written by ``keep`` once nothing reads it any more."""
-        path = self.paths.pop(id(table), None)
-        if path is not None:
-            delete_own_folder(self.spark, path, self.root)
+def _by_end(arcs: DataFrame, end: str) -> DataFrame:
+    """Stored arcs, partitioned by one end and kept by the executors: joins on it leave them in place."""
+    parts = max(arcs.sparkSession.sparkContext.defaultParallelism, arcs.count() // ARCS_PER_PARTITION)
+    placed = arcs.repartition(parts, end).persist()
+    placed.count()
+    return placed
 
 
 def _nodes(spark: SparkSession, node_count: int) -> DataFrame:
@@ -76,26 +49,32 @@ def dead_end_rounds(spark: SparkSession, node_count: int, arcs: DataFrame) -> Da
     Round 1 removes nodes with no arc; round r removes the remaining nodes whose arcs
     all lead to nodes removed before r. Nodes on or leading to a cycle stay and are not
     returned. Each round's removals are appended to a table with their round number.
+    Only a node's number of arcs left changes, so a round joins the removed nodes with the
+    arcs that lead to them.
     """
-    tables = RoundTables(spark, "dead-end-rounds")
+    tables = WorkTables(spark, "dead-end-rounds")
     out = f"{tables.root}/removed"
-    alive = tables.keep(_nodes(spark, node_count))
-    live_arcs = tables.keep(arcs.select("src", "dst"))
+    stored = tables.keep(arcs.select("src", "dst"))
+    by_target = _by_end(stored, "dst")
+    out_deg = stored.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("n"))
+    left = tables.keep(_nodes(spark, node_count).join(out_deg, "page_id", "left")
+                       .select("page_id", F.coalesce("n", F.lit(0)).alias("arcs_left")))
     round_no = 0
     while True:
-        round_no += 1
-        with_arcs = live_arcs.select(F.col("src").alias("page_id")).distinct()
-        removed = tables.keep(alive.join(with_arcs, "page_id", "left_anti"))
+        removed = left.filter("arcs_left = 0")
         if removed.isEmpty():
             break
+        round_no += 1
         removed.select("page_id", F.lit(round_no).alias("round")).write.mode("append").parquet(out)
-        next_alive = tables.keep(alive.join(removed, "page_id", "left_anti"))
-        next_arcs = tables.keep(live_arcs.join(removed.select(F.col("page_id").alias("dst")),
-                                               "dst", "left_anti").select("src", "dst"))
-        for finished in (alive, live_arcs, removed):
-            tables.drop(finished)
-        alive, live_arcs = next_alive, next_arcs
-    if round_no == 1:
+        lost = (by_target.join(removed.select(F.col("page_id").alias("dst")), "dst")
+                .groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("n")))
+        still = tables.keep(left.filter("arcs_left > 0").join(lost, "page_id", "left")
+                            .select("page_id", (F.col("arcs_left") - F.coalesce("n", F.lit(0))).alias("arcs_left")))
+        tables.drop(left)
+        left = still
+    by_target.unpersist()
+    tables.drop(stored, left)
+    if round_no == 0:
         return spark.createDataFrame([], "page_id BIGINT, round INT")
     return spark.read.parquet(out)
 
@@ -106,20 +85,19 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
 
     Each step: r'(p) = (1-d)/N + d * (sum of r(q)/out(q) over arcs q->p + D/N), where D
     is the total rank of nodes without arcs (a scalar subquery of the step). The
-    weighted arcs are written once; each step joins them with the ranks on the source,
-    where adaptive execution splits the partition of a source with very many arcs, and
-    sums the contributions together with a zero row per node, so every node keeps a
-    rank without a second join.
+    weighted arcs are placed by source once; each step brings the ranks to them and sums
+    the contributions together with a zero row per node, so every node keeps a rank
+    without a second join.
     """
     if node_count == 0:
         return spark.createDataFrame([], "page_id BIGINT, rank DOUBLE")
-    tables = RoundTables(spark, "page-rank")
+    tables = WorkTables(spark, "page-rank")
     n = float(node_count)
     out_deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = tables.keep(arcs.join(out_deg, "src")
-                           .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
+    stored = tables.keep(arcs.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
+    weighted = _by_end(stored, "src")
     nodes = (_nodes(spark, node_count)
-             .join(out_deg.select(F.col("src").alias("page_id")), "page_id", "left_semi")
+             .join(stored.select(F.col("src").alias("page_id")), "page_id", "left_semi")
              .select("page_id", F.lit(True).alias("has_out")))
     ranks = tables.keep(_nodes(spark, node_count).join(nodes, "page_id", "left")
                         .select("page_id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
@@ -139,6 +117,8 @@ def page_rank(spark: SparkSession, node_count: int, arcs: DataFrame, steps: int
                      + F.lit(damping) * (F.col("received") + dangling / F.lit(n))).alias("rank")))
         tables.drop(ranks)
         ranks = next_ranks
+    weighted.unpersist()
+    tables.drop(stored)
     return ranks.select("page_id", "rank")
 
 
@@ -157,7 +137,7 @@ def components(spark: SparkSession, node_count: int, arcs: DataFrame) -> DataFra
     takes its label's own label (pointer jumping), which lets labels cross long chains
     in a logarithmic number of rounds. The loop ends when no label drops.
     """
-    tables = RoundTables(spark, "components", as_tables=True)
+    tables = WorkTables(spark, "components")
     both = tables.keep(
         arcs.filter(F.col("src") != F.col("dst")).select("src", "dst")
         .unionByName(arcs.filter(F.col("src") != F.col("dst"))
@@ -185,6 +165,7 @@ def components(spark: SparkSession, node_count: int, arcs: DataFrame) -> DataFra
         labels, changed = new_labels, new_changed
         if changed.isEmpty():
             break
+    tables.drop(both, changed)
     return labels
 
 
@@ -196,9 +177,10 @@ def reachable(spark: SparkSession, node_count: int, arcs: DataFrame, source: int
     """
     if not 0 <= source < node_count:
         return spark.createDataFrame([], "page_id BIGINT, hops INT")
-    tables = RoundTables(spark, "reachable")
+    tables = WorkTables(spark, "reachable")
     out = f"{tables.root}/visited"
-    by_src = tables.keep(arcs.select("src", "dst"))
+    stored = tables.keep(arcs.select("src", "dst"))
+    by_src = _by_end(stored, "src")
     frontier = tables.keep(_nodes(spark, node_count).filter(F.col("page_id") == source))
     frontier.select("page_id", F.lit(0).alias("hops")).write.parquet(out)
     hops = 0
@@ -213,6 +195,8 @@ def reachable(spark: SparkSession, node_count: int, arcs: DataFrame, source: int
         step.select("page_id", F.lit(hops).alias("hops")).write.mode("append").parquet(out)
         tables.drop(frontier)
         frontier = step
+    by_src.unpersist()
+    tables.drop(stored, frontier, step)
     return spark.read.parquet(out)
 
 

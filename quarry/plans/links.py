@@ -107,15 +107,18 @@ def repeated_links(edges: DataFrame) -> DataFrame:
             .filter(F.col("n") > 1))
 
 
-def top_linked_pages(ids: DataFrame, edges: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+def top_linked_pages(edges: DataFrame, titles: DataFrame, node_count: int, k: int = 10) -> DataFrame:
     """The k titled pages linked from the most distinct pages, with their titles.
 
-    ``titles`` holds ``page_id`` and ``title``; only the k winners are looked up in it.
+    ``titles`` holds ``page_id`` (0 to ``node_count`` - 1) and ``title``; only the k winners
+    are looked up in it. Where fewer than k pages are linked, the lowest other ids follow
+    with no links; these are among the first 2k ids.
     """
-    in_links = page_degrees(ids, edges).select("page_id", "in_links")
+    linked = edges.filter(F.col("dst") < node_count).select("src", "dst").distinct()
+    first = edges.sparkSession.range(min(2 * k, node_count)).select(F.lit(None).cast("bigint").alias("src"), F.col("id").alias("dst"))
+    in_links = linked.unionByName(first).groupBy(F.col("dst").alias("page_id")).agg(F.count("src").alias("in_links"))
     top = top_k(in_links, "in_links", ["page_id"], k)
-    named = titles.join(F.broadcast(top.select("page_id")), "page_id", "left_semi")
-    return top.join(named, "page_id", "left").select("rank", "page_id", "title", "in_links")
+    return titles.join(F.broadcast(top), "page_id").select("rank", "page_id", "title", "in_links")
 
 
 # ---------------------------------------------------------------- queries over stored tables
@@ -204,9 +207,7 @@ def repeated_links_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_linked_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     titles, lines = _listings(spark, tables_dir)
-    ids = title_ids(spark, titles.count())
-    return top_linked_pages(ids, A.link_edges(A.parse_adjacency(lines)),
-                            number_parquet_rows(titles))
+    return top_linked_pages(A.link_edges(A.parse_adjacency(lines)), number_parquet_rows(titles), titles.count())
 
 
 # ---------------------------------------------------------------- the command-line job

@@ -123,7 +123,7 @@ def approx_distinct_counts(visits: DataFrame, exact_below: int = 1000) -> DataFr
 def approx_top_visitees(visits: DataFrame, k: int = TOP_K, error: float = 0.001) -> DataFrame:
     """The k most visited people from a bounded-memory frequent-key summary.
 
-    ``n_estimate`` undercounts a visitee by at most ``error`` times the row count.
+    ``n_estimate`` is within ``error`` times the row count of the visitee's count.
     """
     hitters = frequent_keys(visit_keys(visits, VISITEE_KEY), VISITEE_KEY, error)
     return top_k(hitters, "n_estimate", VISITEE_KEY, k)

@@ -99,3 +99,14 @@ def test_components_cross_a_long_chain_quickly(spark):
     expected = {i: 0 for i in range(300)}
     expected.update({300: 300, 301: 300, 302: 302})
     assert got == expected
+
+
+def test_loops_leave_only_their_result(spark, sf0001):
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(root))
+    graph_queries = (G.page_rank_query, G.dead_end_closure_query, G.reachable_query, G.components_query)
+    for query in graph_queries:
+        query(spark, sf0001).count()
+    left = [d for d in os.listdir(root) if d not in before]
+    assert len(left) == len(graph_queries)
+    assert all(len(os.listdir(os.path.join(root, d))) == 1 for d in left)

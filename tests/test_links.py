@@ -27,3 +27,11 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, query, sql):
     assert assert_same_rows(query(spark, sf001), sql, sf001) > 0
+
+
+def test_top_linked_pages_with_few_links(spark):
+    from quarry.plans.links import top_linked_pages
+    edges = spark.createDataFrame([(0, 4), (7, 4), (7, 4), (1, 1), (1, 9)], "src BIGINT, dst BIGINT")
+    titles = spark.createDataFrame([(i, f"t{i}") for i in range(6)], "page_id BIGINT, title STRING")
+    got = sorted(tuple(r) for r in top_linked_pages(edges, titles, 6, k=3).collect())
+    assert got == [(1, 4, "t4", 2), (2, 1, "t1", 1), (3, 0, "t0", 0)]
