@@ -8,7 +8,8 @@ stored copy of one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +34,28 @@ def _topic_list(topics: str | Sequence[str]) -> str:
     return ",".join(topics)
 
 
-def broker_stream(spark: SparkSession, servers: str, topics: str | Sequence[str],
+def broker_stream(spark: SparkSession, servers: str,
+                  topics: str | Sequence[str] | Mapping[str, Sequence[int]],
                   starting_offsets: str = "earliest", group_id_prefix: str | None = None,
+                  group_id: str | None = None,
                   min_partitions: int | None = None,
                   max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a comma-separated topic list at the given broker addresses.
 
-    Read positions are kept in the query's checkpoint, so a restarted query resumes
-    where it stopped; it fails if records it has not read have expired at the broker. ``min_partitions`` asks for more reading tasks than the topic
-    has partitions (several readers of one consumer group).
+    A mapping of topics to partition numbers reads those partitions only. Read positions are
+    kept in the query's checkpoint, so a restarted query resumes where it stopped; it fails
+    if records it has not read have expired at the broker. ``min_partitions`` asks for more
+    reading tasks than the topic has partitions.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", _topic_list(topics))
               .option("startingOffsets", starting_offsets))
+    if isinstance(topics, Mapping):
+        reader = reader.option("assign", json.dumps({t: list(p) for t, p in topics.items()}))
+    else:
+        reader = reader.option("subscribe", _topic_list(topics))
+    if group_id:
+        reader = reader.option("kafka.group.id", group_id)
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)
     if min_partitions:
@@ -56,6 +65,18 @@ def broker_stream(spark: SparkSession, servers: str, topics: str | Sequence[str]
     return reader.load()
 
 
+def grouped_readers(spark: SparkSession, servers: str, topic: str, partitions: int, group_id: str,
+                    readers: int = 5, starting_offsets: str = "earliest") -> DataFrame:
+    """One topic read by several readers of one consumer group, merged with duplicates kept.
+
+    The topic's ``partitions`` are dealt out among the readers, so each record is read once;
+    readers beyond the number of partitions would have nothing to read and are not opened.
+    """
+    return union_streams([
+        broker_stream(spark, servers, {topic: range(reader, partitions, readers)}, starting_offsets, group_id=group_id)
+        for reader in range(min(readers, partitions))])
+
+
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket with their arrival time (``value``, ``arrived_at``).
 

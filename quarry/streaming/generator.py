@@ -68,3 +68,25 @@ def publish_frame_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarry.sources.tables import read_table
     return B.broker_sink_frame(regenerate_like(read_table(spark, tables_dir, "topic_records"),
                                                "input-topic"))
+
+
+# ---------------------------------------------------------------- the command-line job
+
+def main(argv: list[str] | None = None) -> None:
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Publish random digit messages to a topic at a set rate")
+    parser.add_argument("--brokers", required=True, help="broker addresses, host:port,...")
+    parser.add_argument("--topic", required=True)
+    parser.add_argument("--rate", type=int, required=True, help="messages a second")
+    parser.add_argument("--words", type=int, default=5, help="digits in a message")
+    parser.add_argument("--seed", type=int, default=42)
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
+    args = parser.parse_args(argv)
+    from quarry.session import build_session
+    messages = rate_messages(build_session("message-generator"), args.rate, args.words, args.seed)
+    publish_messages(messages, args.brokers, args.topic, args.checkpoint).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

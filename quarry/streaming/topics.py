@@ -12,7 +12,7 @@ from quarry.plans.topics import INPUT_TOPIC, message_words
 from quarry.session import fresh_dir
 from quarry.sources import broker as B
 from quarry.sources.tables import stream_table
-from quarry.streaming.runner import run_available
+from quarry.streaming.runner import DEFAULT_INTERVAL, run_available, run_stream
 from quarry.streaming.tables import current_rows, upsert_writer
 
 DEFAULT_TOPICS = ("audit", INPUT_TOPIC)
@@ -28,9 +28,9 @@ def parallel_values_job(records: DataFrame, out: str, topic: str = INPUT_TOPIC,
                         processing_partitions: int = 1):
     """Values of one topic, processed with a parallelism set apart from the readers'.
 
-    The readers are the source's tasks (a broker source opened with ``min_partitions``
-    readers in one consumer group); their rows are merged with duplicates kept and
-    redistributed over ``processing_partitions`` tasks.
+    ``records`` may be the merged stream of several readers (``broker.grouped_readers``).
+    The rows are redistributed over ``processing_partitions`` tasks; the default of one
+    suits a small topic only, as all rows then pass through one task.
     """
     values = B.message_values(records.filter(F.col("topic") == topic))
     return (values.repartition(processing_partitions)
@@ -84,3 +84,30 @@ def word_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(work, "out")
     run_available(word_count_job(_replay(spark, tables_dir), out), os.path.join(work, "checkpoint"))
     return word_counts(spark, out)
+
+
+# ---------------------------------------------------------------- the command-line job
+
+def main(argv: list[str] | None = None) -> None:
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Store one topic's message values, read by several readers of one group")
+    parser.add_argument("--brokers", required=True, help="broker addresses, host:port,...")
+    parser.add_argument("--topic", default=INPUT_TOPIC)
+    parser.add_argument("--partitions", type=int, required=True, help="number of partitions of the topic")
+    parser.add_argument("--group", required=True, help="consumer group id")
+    parser.add_argument("--readers", type=int, default=5)
+    parser.add_argument("--processing-partitions", type=int, default=8)
+    parser.add_argument("--out", required=True, help="result folder")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
+    parser.add_argument("--interval", default=DEFAULT_INTERVAL)
+    args = parser.parse_args(argv)
+    from quarry.session import build_session
+    spark = build_session("topic-values")
+    records = B.grouped_readers(spark, args.brokers, args.topic, args.partitions, args.group, args.readers)
+    job = parallel_values_job(records, args.out, args.topic, args.processing_partitions)
+    run_stream(job, args.checkpoint, args.interval).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
