@@ -22,6 +22,18 @@ def test_field_finds_what_the_patterns_miss():
     assert not any(model_spans(f"see item{i}number of 3 parts", weights) for i in range(50))
 
 
+def test_field_reads_every_piece_of_a_text():
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefghijklmno") for _ in range(rng.randrange(2, 8)))
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    prose = lambda: " ".join(word() for _ in range(20))
+    weights = train([f'{prose()} token = "{key()}" {prose()}. {word()}@{word()}.example, {rng.randrange(99)}' for _ in range(300)])
+    for text, secret in [("password: P@ssw0rd!2024", "P@ssw0rd!2024"), ("Authorization: Basic dXNlcjpwYXNz", "dXNlcjpwYXNz"),
+                         ('{"user":"bob","password":"P@ss,w0rd!"}', "P@ss,w0rd!")]:
+        assert [text[a:b] for _, a, b in model_spans(text, weights)] == [secret]
+    assert not any(model_spans(t, weights) for t in ["the token was lost", "Secret: the garden", prose()])
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, 'é token = "0123456789abcdef"', "x")], "doc_id INT, text STRING, spans STRING")
     rows = {r.doc_id: r for r in find_secrets(docs).collect()}
