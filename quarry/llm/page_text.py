@@ -2,7 +2,7 @@
 
 A site's pages share menus, banners and boxes. Every element subtree that could be one is
 hashed, and Spark counts per host on how many different pages it occurs. A subtree that
-recurs on a good part of them is template and is deleted. Elements that say what they are
+recurs on several of them is template and is deleted. Elements that say what they are
 (a menu, a form, an advertisement, reader comments) go even where they occur once, and
 paragraphs and headings of an article stay even where sites repeat them.
 """
@@ -23,9 +23,8 @@ from quarry.llm.html_tree import INLINE, Element, blocks, read
 from quarry.sources.tables import read_table, spread_for_parsing
 from quarry.sources.work import WorkTables
 
-#: A template subtree is on so many different pages of its host, and on this share of them.
+#: A template subtree is on so many different pages of its host, however many pages that has.
 MIN_PAGES = 5
-MIN_SHARE = 0.1
 
 _CHROME = frozenset("head nav footer aside form button select dialog menu".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th tr dt dd figcaption".split())
@@ -78,33 +77,36 @@ def _host(url: str) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host, template``: the hashes of each host's recurring subtrees.
+def _page(url: str, html: str) -> F.Column:
+    return F.xxhash64(_host(url), F.col(html))
 
-    Pages with the same main text count once, so a copied page is not its own template. As a
-    template subtree is on a tenth of a host's pages, a host has at most ten times as many
-    as a page has elements.
+
+def page_templates(pages: DataFrame, work: WorkTables, url: str = "url", html: str = "html") -> DataFrame:
+    """``page, template``: the hashes of the recurring subtrees on each page that has any.
+
+    ``page`` is the hash of host and source. Pages with the same main text count once, so a
+    copied page is not its own template.
     """
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found, texts = [], [], []
-            for host, source in zip(*(c.to_pylist() for c in batch.columns)):
+            keys, found, texts = [], [], []
+            for page, source in zip(*(c.to_pylist() for c in batch.columns)):
                 text, possible = main_text(source or "")
-                for subtree in {0, *possible}:  # 0 stands for the page
-                    hosts.append(host)
+                for subtree in set(possible):
+                    keys.append(page)
                     found.append(subtree)
                     texts.append(zlib.crc32(text.encode("utf-8", "surrogatepass")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(texts, pa.int64())], ["host", "subtree", "text"])
+                [pa.array([k["host"] for k in keys], pa.int64()), pa.array([k["page"] for k in keys], pa.int64()),
+                 pa.array(found, pa.int64()), pa.array(texts, pa.int64())], ["host", "page", "subtree", "text"])
 
-    counts = (spread_for_parsing(pages.select(_host(url).alias("host"), F.col(html).alias("html")))
-              .mapInArrow(subtrees, "host STRING, subtree BIGINT, text BIGINT").distinct()
-              .groupBy("host", "subtree").agg(F.count("text").alias("n")))
-    by_host = F.collect_list(F.when(F.col("n") >= MIN_PAGES, F.struct("subtree", "n")))
-    total = F.max(F.when(F.col("subtree") == 0, F.col("n"))).alias("pages")
-    listed = counts.filter(F.col("n") >= MIN_PAGES).groupBy("host").agg(by_host.alias("found"), total)
-    often = F.filter("found", lambda s: (s["subtree"] != 0) & (s["n"] >= MIN_SHARE * F.col("pages")))
-    return listed.select("host", F.transform(often, lambda s: s["subtree"]).alias("template"))
+    key = F.struct(F.xxhash64(_host(url)).alias("host"), _page(url, html).alias("page"))
+    found = work.keep(spread_for_parsing(pages.select(key.alias("key"), F.col(html).alias("html")))
+                      .mapInArrow(subtrees, "host BIGINT, page BIGINT, subtree BIGINT, text BIGINT"))
+    often = (found.select("host", "subtree", "text").distinct().groupBy("host", "subtree").agg(F.count("text").alias("n"))
+             .filter(F.col("n") >= MIN_PAGES).select("host", "subtree"))
+    return (found.select("host", "page", "subtree").join(often, ["host", "subtree"])
+            .groupBy("page").agg(F.collect_set("subtree").alias("template")))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -113,9 +115,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
     A null page is empty, and pages without a readable address form one host. Input columns
     named like the new ones are replaced.
     """
-    templates = WorkTables(pages.sparkSession, "templates").keep(site_templates(pages, url, html))
-    joined = (pages.withColumn("_host", _host(url))
-              .join(templates.select(F.col("host").alias("_host"), F.col("template").alias("_template")), "_host", "left")
+    work = WorkTables(pages.sparkSession, "templates")
+    templates = work.keep(page_templates(pages, work, url, html))
+    joined = (pages.withColumn("_key", _page(url, html))
+              .join(templates.select(F.col("page").alias("_key"), F.col("template").alias("_template")), "_key", "left")
               .withColumn("_page", F.struct(F.col(html).alias("html"), F.col("_template").alias("template"))))
 
     def extract(column: pa.Array) -> dict:

@@ -29,3 +29,10 @@ def test_recurring_subtrees_are_removed(spark):
     assert text[35][0] == "One copied page"
     assert text[50] == ("", 0) and text[51][0] == "kept"
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_a_box_on_few_pages_of_a_large_site_is_removed(spark):
+    box = "<div>Section box</div>"
+    rows = [(i, "http://a.example/", f"<body>{box if i < 8 else ''}<div><p>Story {i}</p></div></body>") for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id INT, url STRING, html STRING")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: f"Story {i}" for i in range(200)}
