@@ -1,8 +1,9 @@
 """Personal data in documents: fixed patterns, and a character-level neural tagger.
 
 The tagger is a bidirectional LSTM whose outputs are the tag scores of a conditional random
-field. It is trained in numpy on windows of sampled documents, labelled by the patterns'
-spans, and then finds forms that the patterns miss.
+field. It is trained in numpy on windows labelled by the patterns' spans, an equal share
+around spans of each kind and the rest from other places, and then finds forms that the
+patterns miss.
 
 Every kind of data here holds a digit or an at sign, so only windows around these characters
 are read; the rest of a text cannot hold any. Windows overlap by half. Where they do, their
@@ -11,7 +12,10 @@ scores are averaged, and each stretch of joined windows is decoded as one sequen
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +31,10 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
 HALF = WINDOW // 2
 HIDDEN = 16
-#: Expected number of documents, and largest number of their windows, for training.
-TRAINING_DOCUMENTS = 10_000
-TRAINING_WINDOWS = 1500
+#: Most training windows around spans of each kind, and around other digits and at signs.
+TRAINING_WINDOWS = 300
+#: Most training windows of each of these groups from one text.
+WINDOWS_OF_TEXT = 3
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -90,6 +95,13 @@ def _class_table() -> np.ndarray:
 _TABLE = _class_table()
 
 
+def _classes(piece: str, size: int) -> np.ndarray:
+    codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)
+    classes = np.full(size, CLASSES - 1)
+    classes[:len(codes)] = np.where(codes < 128, _TABLE[np.minimum(codes, 127)], CLASSES - 1)
+    return classes
+
+
 def _stretches(text: str) -> list[tuple[int, int]]:
     """First and last half-window of every stretch to read: those with triggers, and one around."""
     found: list[list[int]] = []
@@ -106,9 +118,7 @@ def _windows(text: str) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     stretches, windows = [], []
     for first, last in _stretches(text):
         piece = text[first * HALF:(last + 1) * HALF]
-        codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)
-        classes = np.full((last - first + 1) * HALF, CLASSES - 1)
-        classes[:len(codes)] = np.where(codes < 128, _TABLE[np.minimum(codes, 127)], CLASSES - 1)
+        classes = _classes(piece, (last - first + 1) * HALF)
         stretches.append((first * HALF, len(windows), last - first))
         windows += [classes[i * HALF:i * HALF + WINDOW] for i in range(last - first)]
     return np.array(windows, int).reshape(-1, WINDOW), stretches
@@ -161,8 +171,49 @@ def _scores(windows: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
     return (states @ w["out"] + w["bias"]).transpose(1, 0, 2)
 
 
-def train(texts: list[str], steps: int = 250, seed: int = 1) -> dict[str, np.ndarray]:
+def training_windows(texts: Iterable[str]) -> dict[tuple[int, int], tuple[int, bytes, bytes]]:
+    """Order, character classes and tags of a training window by (tag, place).
+
+    Tag 0 stands for windows without a span. Each place takes the window of least order, a
+    hash of the window, so copies count once and the choice does not depend on how the texts
+    are dealt out.
+    """
+    chosen: dict[tuple[int, int], tuple[int, bytes, bytes]] = {}
+    for text in texts:
+        if not text or not _TRIGGER.search(text):
+            continue
+        spans = base_spans(text)
+        starts: dict[int, list[int]] = {}
+        for kind, start, _ in spans:
+            starts.setdefault(KINDS.index(kind) + 1, []).append(start)
+        starts[0] = [m.start() for m in islice(_TRIGGER.finditer(text), 100 * WINDOWS_OF_TEXT)]
+        for tag, found in starts.items():
+            taken = 0
+            for at in found[::max(1, len(found) // (4 * WINDOWS_OF_TEXT))]:
+                first = max(0, at // HALF - at % 2) * HALF  # the span begins in either half
+                inside = [s for s in spans if s[1] < first + WINDOW and s[2] > first]
+                if tag == 0 and inside:
+                    continue
+                labels = np.zeros(WINDOW, np.uint8)
+                for kind, start, end in inside:
+                    labels[max(0, start - first):end - first] = KINDS.index(kind) + 1
+                classes = _classes(text[first:first + WINDOW], WINDOW).astype(np.uint8).tobytes()
+                order = int.from_bytes(hashlib.blake2b(classes, digest_size=8).digest(), "little") >> 1
+                key, window = (tag, order % TRAINING_WINDOWS), (order, classes, labels.tobytes())
+                chosen[key] = min(chosen.get(key, window), window)
+                taken += 1
+                if taken == WINDOWS_OF_TEXT:
+                    break
+    return chosen
+
+
+def train(texts: list[str], steps: int = 250) -> dict[str, np.ndarray]:
     """Fit the tagger on texts labelled by the patterns' spans."""
+    return fit([w[1:] for _, w in sorted(training_windows(texts).items())], steps)
+
+
+def fit(examples: list[tuple[bytes, bytes]], steps: int = 250, seed: int = 1) -> dict[str, np.ndarray]:
+    """Fit the tagger on windows of character classes and tags."""
     rng = np.random.default_rng(seed)
     size = len(KINDS) + 1
     normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
@@ -170,19 +221,9 @@ def train(texts: list[str], steps: int = 250, seed: int = 1) -> dict[str, np.nda
          "brec": normal(HIDDEN, 4 * HIDDEN), "out": normal(2 * HIDDEN, size), "bias": np.zeros(size, np.float32),
          "move": np.zeros((size, size), np.float32)}
     w["bias"][0] = 1
-    windows, tags = [], []
-    for text in texts:
-        labels = np.zeros(len(text) + 2 * WINDOW, int)
-        for kind, start, end in base_spans(text):
-            labels[start:end] = KINDS.index(kind) + 1
-        found, stretches = _windows(text)
-        windows.append(found)
-        tags += [labels[start + i * HALF:start + i * HALF + WINDOW] for start, _, n in stretches for i in range(n)]
-        if len(tags) >= TRAINING_WINDOWS:
-            break
-    if not tags:
+    if not examples:
         return w
-    every, labels = np.concatenate(windows), np.array(tags)
+    every, labels = (np.frombuffer(b"".join(part), np.uint8).reshape(-1, WINDOW).astype(int) for part in zip(*examples))
     optimizer = Adam(w, 0.02)
     for _ in range(steps):
         chosen = rng.integers(0, len(every), 64)
@@ -248,12 +289,18 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     in code points, with those that the tagger adds. A null text is empty. Input columns
     named like new ones are replaced.
     """
-    texts = docs.select(F.col(text).alias("text"))
-    part = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
-    order = F.xxhash64("text")
-    sample = (texts.filter(F.pmod(order, F.lit(1 << 30)) < int(part * (1 << 30))).filter(F.col("text").rlike("[0-9@]"))
-              .orderBy(order).limit(TRAINING_WINDOWS).toArrow())
-    weights = docs.sparkSession.sparkContext.broadcast(train(sample.column("text").to_pylist()))
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = training_windows(value for batch in batches for value in batch.column(0).to_pylist())
+        rows = [{"tag": tag, "place": place, "window": dict(zip(("order", "classes", "tags"), window))}
+                for (tag, place), window in chosen.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("tag", pa.int32()), ("place", pa.int32()), ("window", pa.struct(
+            [("order", pa.int64()), ("classes", pa.binary()), ("tags", pa.binary())]))]))
+
+    texts = spread_for_parsing(docs.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]")))
+    windows = (texts.mapInArrow(choose, "tag INT, place INT, window STRUCT<order: BIGINT, classes: BINARY, tags: BINARY>")
+               .groupBy("tag", "place").agg(F.min("window").alias("window")).orderBy("tag", "place").collect())
+    examples = [(bytes(r.window.classes), bytes(r.window.tags)) for r in windows]
+    weights = docs.sparkSession.sparkContext.broadcast(fit(examples))
 
     def scan(column: pa.Array) -> dict:
         base, every = [], []

@@ -3,7 +3,7 @@
 import random
 import re
 
-from quarry.llm.personal_data import base_spans, find_personal_data, model_spans, train
+from quarry.llm.personal_data import KINDS, base_spans, find_personal_data, model_spans, train, training_windows
 
 
 def test_emails_equal_the_regular_expression():
@@ -40,6 +40,15 @@ def test_tagger_agrees_on_held_out_texts():
     assert right >= 0.9 * total
 
 
+def test_rare_kinds_are_learned_among_many_numbers():
+    numbers = " ".join(f"part {i} of {i * 7}" for i in range(20_000))
+    texts = [numbers, *sentences(3, 400)]
+    assert {tag for tag, _ in training_windows([*texts, "card 4111-1111 1111 1111"])} == set(range(len(KINDS) + 1))
+    held_out = [t for t in sentences(4, 200) if any(s[0] == "email" for s in base_spans(t))]
+    found = model_spans(held_out, train(texts))
+    assert sum(any(s[0] == "email" for s in spans) for spans in found) >= 0.9 * len(held_out)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "é a@b.example"), (3, "é a@b.example")], "doc_id INT, text STRING")
     rows = find_personal_data(docs).collect()
