@@ -4,7 +4,9 @@ A site's pages share menus, banners and boxes. Every element subtree that could
 hashed, and Spark counts per host on how many different pages it occurs. A subtree that
 recurs on several of them is template and is deleted. Elements that say what they are
 (a menu, a form, an advertisement, reader comments) go even where they occur once, and
-paragraphs and headings of an article stay even where sites repeat them.
+paragraphs and headings of an article stay even where sites repeat them. Inside an article,
+where sections are often named after their headings, a name counts only if the element is
+also mostly links.
 """
 
 from __future__ import annotations
@@ -34,15 +36,52 @@ _NAMES = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|sidebar|menu|nav|navbar"
     r"|navigation|breadcrumbs?|footer|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|signup)(?![a-z])", re.I)
 
+#: Adverts and reader comments differ from page to page and are prose, so no other sign gives them away.
+_FOREIGN = frozenset("ad ads advert advertisement sponsored comments disqus".split())
 
-def _marked(element: Element, in_article: bool) -> bool:
+
+def _link_shares(elements: list[Element], pieces: list[tuple[int, str]]) -> list[float]:
+    """The part of each element's text that is in links."""
+    sizes, linked = [0] * len(elements), [0] * len(elements)
+    for index, text in pieces:
+        sizes[index] += len(text.strip())
+    for i in range(len(elements) - 1, -1, -1):
+        if elements[i].tag == "a":
+            linked[i] = sizes[i]
+        if i:
+            sizes[elements[i].parent] += sizes[i]
+            linked[elements[i].parent] += linked[i]
+    return [part / size if size else 0.0 for part, size in zip(linked, sizes)]
+
+
+def _headed(elements: list[Element], index: int) -> bool:
+    """Whether a section has a heading of its own, after which it may be named."""
+    for element in elements[index + 1:]:
+        if element.start >= elements[index].end:
+            return False
+        if re.fullmatch("h[1-6]", element.tag):
+            return True
+    return False
+
+
+def _marked(elements: list[Element], index: int, in_article: bool, links: list[float]) -> bool:
     """Whether the element says that it is not the article."""
+    element = elements[index]
     if element.tag in _CHROME or element.tag == "header" and not in_article:
         return True
     if element.tag in ("html", "body", "main", "article") or not element.attributes.strip():
         return element.tag == "article" and bool(_NAMES.search(element.attribute("class")))
-    return element.attribute("role").lower() in _ROLES or bool(
-        _NAMES.search(f"{element.attribute('class')} {element.attribute('id')}"))
+    if element.attribute("role").lower() in _ROLES:
+        return True
+    style, name = element.attribute("class"), element.attribute("id")
+    if not _NAMES.search(f"{style} {name}"):
+        return False
+    if not in_article:
+        return True
+    if element.tag in _PROSE:
+        return bool(_NAMES.search(style)) and links[index] > 0.5
+    return (links[index] > 0.5 or not _FOREIGN.isdisjoint(style.lower().split())
+            or name.lower() in _FOREIGN and not _headed(elements, index))
 
 
 def _subtree(html: str, element: Element) -> int:
@@ -54,14 +93,14 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
     """The article's text without ``template`` subtrees, and the page's possible template subtrees."""
     elements, pieces = read(html)
     dropped, article = [False] * len(elements), [False] * len(elements)
-    possible = []
+    possible, links = [], _link_shares(elements, pieces)
     for i, element in enumerate(elements[1:], 1):
         above = element.parent
         article[i] = article[above] or element.tag in ("article", "main")
         if dropped[above]:
             dropped[i] = True
             continue
-        dropped[i] = _marked(element, article[i])
+        dropped[i] = _marked(elements, i, article[i], links)
         if element.tag in INLINE or element.tag in ("html", "head", "body", "main", "article") or (
                 article[i] and element.tag in _PROSE):
             continue

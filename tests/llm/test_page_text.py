@@ -11,6 +11,13 @@ def test_article_without_its_surroundings():
     assert main_text(html)[0] == "Title & more\nOne two three\nfour <b> five\nx\ny"
 
 
+def test_sections_of_an_article_may_have_any_name():
+    html = """<article><h2 id="social-impact">Social impact</h2><p id="notice">Much.</p><section id="related-work"><h2>Related work</h2>
+    <p>Others did so too.</p></section><section id="comments"><h3>Comments</h3><p>On the method.</p></section>
+    <div class="related-posts"><a href="/1">One</a> <a href="/2">Two</a></div></article>"""
+    assert main_text(html)[0] == "Social impact\nMuch.\nRelated work\nOthers did so too.\nComments\nOn the method."
+
+
 def test_odd_pages():
     for html, text in [("", ""), ("plain", "plain"), ("a < b > c", "a < b > c"), ("</p></div>x", "x"),
                        ("<article></article>", ""), ("<p>a<p>b", "a\nb"), ("<script>never closed", "")]:
