@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.patterns import ACCESS_LINE_PATTERN, COMBINED_TAIL_PATTERN
 from quarry.operators import access_log as L
 from quarry.operators.counting import count_by, top_k
+from quarry.operators.ordered import sessions
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table, spread_for_parsing
 
@@ -263,6 +264,11 @@ def user_agent_profiles_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return user_agent_profiles(_lines(spark, tables_dir))
 
 
+def sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's visits: requests with pauses of less than 30 minutes."""
+    return sessions(_records(spark, tables_dir), "host")
+
+
 def host_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_clusters(_records(spark, tables_dir))
 
@@ -335,6 +341,14 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, host) AS INTEGER) AS rank
        host, count(*) AS requests
 FROM ({ACCESS_RECORDS_SQL}) GROUP BY host ORDER BY rank LIMIT 10"""
 
+ACCESS_SESSIONS_SQL = f"""
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests
+FROM (SELECT host, ts, sum(starts) OVER (PARTITION BY host ORDER BY ts) AS session
+      FROM (SELECT host, ts,
+                   CASE WHEN ts < lag(ts) OVER (PARTITION BY host ORDER BY ts) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+            FROM ({ACCESS_RECORDS_SQL})))
+GROUP BY host, session"""
+
 STATUS_COUNTS_PER_HOUR_SQL = f"""
 SELECT {_bucket_sql('ts', 3600)} AS window_start, status, count(*) AS requests
 FROM ({ACCESS_RECORDS_SQL}) GROUP BY 1, 2"""

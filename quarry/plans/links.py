@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import adjacency as A
-from quarry.operators.counting import top_k
+from quarry.operators.counting import top_k, top_k_per_group
 from quarry.operators.numbering import number_parquet_rows, number_text_lines
+from quarry.operators.shared import shared_counts
 from quarry.sources.files import id_line, text_scan, write_lines
 from quarry.sources.tables import read_table
 
@@ -121,6 +122,20 @@ def top_linked_pages(edges: DataFrame, titles: DataFrame, node_count: int, k: in
     return titles.join(F.broadcast(top), "page_id").select("rank", "page_id", "title", "in_links")
 
 
+def related_pages(edges: DataFrame, node_count: int, k: int = 10) -> DataFrame:
+    """For each titled page, the k others that most pages link to together with it.
+
+    Every source counts, whatever its number of links. Pairs are counted once and then turned
+    around, so that each page of a pair lists the other.
+    """
+    counts = shared_counts(A.distinct_arcs(edges, node_count), "src", "dst")
+    both = counts.select(F.inline(F.array(
+        F.struct(F.col("a").alias("page_id"), F.col("b").alias("related_id"), "shared"),
+        F.struct(F.col("b").alias("page_id"), F.col("a").alias("related_id"), "shared"))))
+    return (top_k_per_group(both, ["page_id"], "shared", ["related_id"], k)
+            .select("page_id", "rank", "related_id", "shared"))
+
+
 # ---------------------------------------------------------------- queries over stored tables
 
 def _listings(spark: SparkSession, tables_dir: str):
@@ -210,6 +225,11 @@ def top_linked_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_linked_pages(A.link_edges(A.parse_adjacency(lines)), number_parquet_rows(titles), titles.count())
 
 
+def related_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    titles, lines = _listings(spark, tables_dir)
+    return related_pages(A.link_edges(A.parse_adjacency(lines)), titles.count())
+
+
 # ---------------------------------------------------------------- the command-line job
 
 class MalformedLinesError(ValueError):
@@ -350,3 +370,12 @@ r AS (SELECT page_id, in_links,
 SELECT r.rank, r.page_id, t.title, r.in_links
 FROM r JOIN ({TITLE_IDS_SQL}) t USING (page_id)
 WHERE r.rank <= 10"""
+
+RELATED_PAGES_SQL = f"""
+WITH arcs AS (SELECT DISTINCT src, dst FROM ({LINK_EDGES_SQL})
+              WHERE greatest(src, dst) < (SELECT count(*) FROM page_titles)),
+pairs AS (SELECT p.dst AS page_id, q.dst AS related_id, count(*) AS shared
+          FROM arcs p JOIN arcs q ON p.src = q.src AND p.dst <> q.dst GROUP BY 1, 2)
+SELECT page_id, CAST(rank AS INTEGER) AS rank, related_id, shared
+FROM (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY shared DESC, related_id) AS rank FROM pairs)
+WHERE rank <= 10"""

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from quarry.functions.patterns import AUDIT_RECORD_PATTERN, MESSAGE_WORD_SEPARATOR
 from quarry.operators import audit as AU
 from quarry.operators.counting import count_by
+from quarry.operators.ordered import next_match
 from quarry.sources import broker as B
 from quarry.sources.tables import read_table, spread_for_parsing
+from quarry.sources.work import WorkTables
 
 INPUT_TOPIC = "input-topic"
 BATCH = "100 seconds"
@@ -79,6 +81,37 @@ def denied_per_hour(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("denied")))
 
 
+def directory_usage(records: DataFrame) -> DataFrame:
+    """Records, distinct users and latest use of every directory, those of its subdirectories included.
+
+    A directory is the path up to a '/'. Records are first counted per user and directory that
+    holds them directly, and only these counts are passed on to the directories above. A user is
+    one row of a directory by then, so '/' gets as many rows as there are users, not records.
+    """
+    recs = AU.audit_records(AU.audit_messages(records), keep=("timestamp",))
+    direct = (recs.filter(F.contains("src", F.lit("/")))
+              .groupBy("user_name", F.regexp_extract("src", "(?s)^.*/", 0).alias("path"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("last")))
+    names = direct.select("user_name", "n", "last", F.split("path", "/").alias("names"))
+    above = F.transform(F.sequence(F.lit(1), F.size("names") - 1),
+                        lambda depth: F.concat(F.array_join(F.slice("names", 1, depth), "/"), F.lit("/")))
+    return (names.select("user_name", "n", "last", F.explode(above).alias("directory"))
+            .groupBy("directory", "user_name").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+            .groupBy("directory").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("users"),
+                                      F.max("last").alias("last_used")))
+
+
+def next_allowed(records: DataFrame) -> DataFrame:
+    """Each denied audit record with the same user's next allowed one; a redelivered message counts once."""
+    messages = AU.audit_messages(records).dropDuplicates(["partition", "offset"])
+    recs = AU.audit_records(messages).filter(F.col("allowed").isin("true", "false"))
+    followed = next_match(recs, "user_name", "timestamp", F.col("allowed") == "true", ["partition", "offset"],
+                          ["command", "src"], WorkTables(records.sparkSession, "next-allowed"))
+    return followed.filter(F.col("allowed") == "false").select(
+        "partition", "offset", "timestamp", "user_name", "command", "src", F.col("next.timestamp").alias("next_timestamp"),
+        F.col("next.command").alias("next_command"), F.col("next.src").alias("next_src"))
+
+
 # ---------------------------------------------------------------- queries over stored tables
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +139,14 @@ def denied_per_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return denied_per_hour(_records(spark, tables_dir))
 
 
+def directory_usage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory_usage(_records(spark, tables_dir))
+
+
+def next_allowed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_allowed(_records(spark, tables_dir))
+
+
 def topic_window_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_window_counts(_records(spark, tables_dir))
 
@@ -148,6 +189,24 @@ DENIED_PER_HOUR_SQL = f"""
 SELECT date_trunc('hour', CAST("timestamp" AS TIMESTAMP)) AS window_start, user_name, count(*) AS denied
 FROM ({AUDIT_RECORDS_SQL}) WHERE allowed = 'false' GROUP BY 1, 2"""
 
+DIRECTORY_USAGE_SQL = f"""
+SELECT directory, count(*) AS records, count(DISTINCT user_name) AS users, max("timestamp") AS last_used
+FROM (SELECT user_name, "timestamp",
+             unnest(list_transform(range(1, len(string_split(src, '/'))),
+                                   lambda i: array_to_string(string_split(src, '/')[1:i], '/') || '/')) AS directory
+      FROM ({AUDIT_RECORDS_SQL}))
+GROUP BY directory"""
+
+NEXT_ALLOWED_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM ({AUDIT_RECORDS_SQL})),
+pairs AS (SELECT d."partition", d."offset", d."timestamp", d.user_name, d.command, d.src,
+                 a."timestamp" AS next_timestamp, a.command AS next_command, a.src AS next_src,
+                 row_number() OVER (PARTITION BY d."partition", d."offset"
+                                    ORDER BY a."timestamp", a."partition", a."offset") AS place
+          FROM recs d LEFT JOIN recs a ON a.allowed = 'true' AND a.user_name = d.user_name AND a."timestamp" > d."timestamp"
+          WHERE d.allowed = 'false')
+SELECT * EXCLUDE (place) FROM pairs WHERE place = 1"""
+
 MESSAGE_COUNTERS_SQL = f"""
 SELECT count(*) AS messages_in,
        count(*) FILTER (WHERE value IS NOT NULL AND regexp_matches(decode(value), {_AUDIT_RE})) AS records_out

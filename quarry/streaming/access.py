@@ -62,8 +62,9 @@ def access_report_job(lines: DataFrame, out: str):
             scopes = F.expr("array(struct('window' AS scope, window_start, window_end), struct('total' AS scope, "
                             "CAST(NULL AS TIMESTAMP) AS window_start, CAST(NULL AS TIMESTAMP) AS window_end))")
             both = windows.select(F.inline(scopes), *windows.columns[2:])
-            before = report.read(batch.sparkSession, REPORT_SCHEMA, before=batch_id).drop("avg_bytes")
-            report.replace(_merged(before.unionByName(both), ["scope", "window_start", "window_end"]), batch_id)
+            keys = ["scope", "window_start", "window_end"]
+            report.merge(_merged(both, keys), keys, batch_id,
+                         lambda stored, fresh: _merged(stored.unionByName(fresh), keys))
         finally:
             parsed.unpersist()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ def topic_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parallel_values_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_to_folder(spark, tables_dir, "parallel-values", parallel_values_job)
+    job = partial(parallel_values_job, processing_partitions=spark.sparkContext.defaultParallelism)
+    return _run_to_folder(spark, tables_dir, "parallel-values", job)
 
 
 def dedup_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:

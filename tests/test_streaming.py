@@ -1,6 +1,7 @@
 """Stream jobs run to completion over stored tables, compared with the batch answers."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,7 +170,8 @@ def test_keyed_table_over_many_batches(spark, scratch):
     write = upsert_writer(out, ["word"])
     for i in range(6):
         write(spark.createDataFrame([("a", i), (None, 10 * i), (f"only {i}", 1)], schema), i)
-        assert len(os.listdir(out)) <= 2
+        versions = [name for version in os.listdir(out) for name in os.listdir(os.path.join(out, version)) if "=" in name]
+        assert max(Counter(versions).values()) <= 2
     want = {("a", 5), (None, 50), *((f"only {i}", 1) for i in range(6))}
     rows = lambda: [tuple(r) for r in current_rows(spark, out, schema).collect()]
     assert len(rows()) == len(want) and set(rows()) == want
@@ -178,6 +180,34 @@ def test_keyed_table_over_many_batches(spark, scratch):
     assert len(rows()) == len(want) and set(rows()) == want
 
 
+def test_a_batch_rewrites_only_the_buckets_it_changes(spark, scratch):
+    from quarry.streaming.tables import VersionedTable
+    table, schema = VersionedTable(scratch), "word STRING, n INT"
+    table.upsert(spark.createDataFrame([(str(i), i) for i in range(300)], schema), ["word"], 0)
+    table.upsert(spark.createDataFrame([("7", -1), ("new", 2)], schema), ["word"], 1)
+    first, second = sorted(os.listdir(scratch))
+    changed = [len([n for n in os.listdir(os.path.join(scratch, v)) if "=" in n]) for v in (first, second)]
+    assert changed[0] == 16 and changed[1] <= 2
+    assert {tuple(r) for r in table.read(spark, schema).collect()} == (
+        {(str(i), i) for i in range(300) if i != 7} | {("7", -1), ("new", 2)})
+
+
+def test_published_records_survive_restart(spark, sf001, scratch):
+    from quarry.streaming import publishing as P
+    records = spark.read.parquet(os.path.join(sf001, "topic_records.parquet"))
+    first, second = _split_by_time(spark, records, os.path.join(scratch, "staged"), "timestamp")
+    landing = os.path.join(scratch, "landing.parquet")
+    os.makedirs(landing)
+    out, counts, checkpoint = (os.path.join(scratch, name) for name in ("out", "counts", "checkpoint"))
+    for part in (first, second):
+        os.rename(part, os.path.join(landing, os.path.basename(part)))
+        stream = stream_table(spark, scratch, "landing", B.BROKER_SCHEMA, max_files_per_trigger=1)
+        run_available(P.publish_records_job(stream, P.to_folder(out), counts), checkpoint)
+    n = assert_same_rows(P.published(spark, out), P.PUBLISHED_RECORDS_SQL, sf001)
+    stored = spark.read.parquet(counts).agg(F.sum("messages_in"), F.sum("records_out")).first()
+    assert stored[1] == n < stored[0]
+
+
 def test_dedup_holds_across_restart(spark, sf001, scratch):
     records = spark.read.parquet(os.path.join(sf001, "topic_records.parquet"))
     landing = os.path.join(scratch, "redelivered.parquet")
