@@ -5,16 +5,20 @@ signature values, its minimum and its maximum over the set, so 64 values cost 32
 evaluations, and the pairs' lower variance sharpens the banding. Documents that agree on
 all three values of any of 21 bands share a bucket.
 
-Documents with equal sets form one class and are compared once. Within a bucket not all
-pairs are formed: members are compared with the bucket's most central classes, those that
-share buckets with the most others (the original of a group of edited copies is one). Links
-are confirmed on the full sets. Buckets whose members are still in different components are
-taken up again with other centres until a round finds no further link.
+Documents with equal sets form one class and are compared once. Links are confirmed on the full
+sets. Members of a bucket are first compared with its most central classes, those that share
+buckets with the most others (the original of a group of edited copies is one), and then with
+other centres until a round finds no further link. This joins most of a large group cheaply.
+What is left in different components of one bucket is compared in full: counts of each set's
+shingles in a few hundred cells give an upper bound of what two sets can have in common, so
+only pairs that can be linked go on to the comparison of their texts. A large bucket is cut into
+blocks for that, which many tasks share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,10 @@ CENTRES = 4
 #: Signature values in which a pair may differ, judged by four bits of each. At similarity
 #: 0.8 these differ in 12 of 64 on average, and in more than this once in a million pairs.
 MAX_DIFFERENT = 28
+#: Cells in which a set's shingles are counted, and the largest count of one.
+CELLS, FULL_CELL = 512, 65_535
+#: Members of a bucket that are compared in one block.
+BLOCK = 200
 #: Up to so many candidate keys (16 bytes each) are broadcast to find their texts; more are
 #: joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
@@ -128,6 +136,69 @@ def _candidates(members: DataFrame, round_no: int, percent: int) -> DataFrame:
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
+def _cells(texts: pa.Array, size: int) -> dict:
+    counts = []
+    for run in runs(texts):
+        found = words(run)
+        for i in range(len(run.starts)):
+            grams = shingles(found.hash[found.bounds[i]:found.bounds[i + 1]], size)
+            cells = np.bincount((grams % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+            counts.append(np.minimum(cells, FULL_CELL).astype(np.uint16).tobytes())
+    return {"cells": counts}
+
+
+def _possible_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Sorted (key, low, high, block, node, component, n, cells) to the pairs of each block pair that may be linked."""
+    def pairs(part: pa.Table) -> Iterator[pa.RecordBatch]:
+        places = np.stack([part[c].to_numpy() for c in ("key", "low", "high")])
+        edges = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist(), len(part)]
+        nodes = np.array(part["node"].to_pylist() + [None], object)
+        component = np.unique(np.array(part["component"].to_pylist()), return_inverse=True)[1]
+        n, block, high = part["n"].to_numpy(), part["block"].to_numpy(), places[2]
+        cells = np.frombuffer(b"".join(part["cells"].to_pylist()), np.uint16).reshape(len(part), CELLS)
+        found_a, found_b = [], []
+        for first, end in zip(edges, edges[1:]):
+            for i in range(first, end):
+                if block[i] != places[1][i]:
+                    break  # from here on the rows of the higher block, which the lower one's were compared with
+                others = np.arange(i + 1, end)
+                others = others[(component[others] != component[i]) & (block[others] == high[i])
+                                & (100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i]))]
+                if len(others):
+                    both = np.minimum(cells[others], cells[i]).sum(axis=1, dtype=np.int64)
+                    may = (100 * both >= percent * (n[others] + n[i] - both)) | (n[others] >= FULL_CELL)
+                    for j in others[may].tolist():
+                        found_a.append(min(nodes[i], nodes[j]))
+                        found_b.append(max(nodes[i], nodes[j]))
+        yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.binary()), pa.array(found_b, pa.binary())], ["a", "b"])
+
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        last = [held[c].to_numpy() for c in ("key", "low", "high")]
+        whole = np.flatnonzero(np.any([c != c[-1] for c in last], axis=0))
+        if len(whole):
+            yield from pairs(held.slice(0, whole[-1] + 1))
+            held = held.slice(whole[-1] + 1)
+    if held is not None and len(held):
+        yield from pairs(held)
+
+
+def _left_over(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """All pairs of classes that share a bucket, are in different components and may be linked."""
+    nodes = members.select("node").distinct()
+    cells = add_columns(texts.join(nodes, "node"), "text", "cells BINARY", lambda t: _cells(t, shingle_words), ["node"])
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = (members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("size")), "key")
+             .select("key", "node", "component", "n", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(cells, "node").select(
+        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component",
+        "n", "cells")
+    return (met.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "block")
+            .mapInArrow(partial(_possible_links, percent=percent), "a BINARY, b BINARY").distinct())
+
+
 def _merged(labels: DataFrame, links: DataFrame, tables: WorkTables) -> DataFrame:
     """``labels`` (node, component) with the components joined that new links (a, b) connect."""
     of_a, of_b = (labels.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab")
@@ -172,13 +243,18 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percen
     tables.drop(crowded, shared, wanted)
 
     labels, round_no = tables.keep(texts.select("node", F.col("node").alias("component"))), 0
-    while True:
-        pairs = tables.keep(_candidates(members, round_no, percent))
+
+    def linked(candidates: DataFrame) -> DataFrame:
+        pairs = tables.keep(candidates)
         found = tables.keep(_confirmed(
             pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"),
             shingle_words, percent))
         tables.drop(pairs)
+        return found
+
+    while True:
+        found = linked(_candidates(members, round_no, percent))
         if round_no and found.isEmpty():
             break
         round_no += 1
@@ -189,6 +265,10 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percen
         remaining = tables.keep(now.join(unsettled, "key").withColumn("weight", F.xxhash64("node", F.lit(round_no))))
         tables.drop(labels, found, members, unsettled)
         labels, members = merged, remaining
+    if not members.isEmpty():
+        found = linked(_left_over(members, texts, shingle_words, percent))
+        if not found.isEmpty():
+            labels = _merged(labels, found, tables)
     groups = tables.keep(classes.select(F.col("node").alias("set_id"))
                          .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
                          .select("set_id", F.coalesce("component", "set_id").alias("group")))

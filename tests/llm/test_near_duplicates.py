@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from quarry.llm import near_duplicates
 from quarry.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 
 
@@ -56,6 +57,24 @@ def test_components_equal_all_pairs(spark, rows):
     assert got == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("block", [60])
+def test_no_link_is_lost_among_many_variants(spark, monkeypatch, block):
+    """Similarities within the group lie on both sides of the limit, so few of its pairs are links."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(block)
+    base, variants = [f"w{i}" for i in range(400)], []
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(400), 7):
+            copy[at] = f"x{rng.random()}"
+        variants.append((i, " ".join(copy)))
+    _, label = all_pairs(variants, 4)
+    got = {r.doc_id: r.component_id for r in near_duplicate_components(
+        spark.createDataFrame(variants, "doc_id LONG, text STRING"), shingle_words=4).collect()}
+    assert 1 < len(set(label)) < 390
+    assert got == {i: label.index(label[i]) for i in range(400)}
+
+
 def test_stage_keeps_one_of_each_group(spark, rows):
     table = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id LONG, text STRING, doc_key STRING")
     kept = drop_near_duplicates(spark, table, "")
