@@ -19,6 +19,8 @@ from quarry.sources.work import WorkTables
 CUTOFF = 50.0
 NEAR_SHARE = 0.75
 STEPS = 3
+#: Up to so many groups (about 150 bytes each) are broadcast.
+BROADCAST_GROUPS = 100_000
 #: Transformed statistics, and the least standard deviation that counts as spread: most
 #: documents have no symbols at all, which must not make a single one an outlier.
 STATISTICS = {
@@ -34,25 +36,29 @@ def text_statistics(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     """Word, symbol and repetition counts of every text; a null text counts as empty.
 
     ``n_repeat_words`` counts the words within three-word windows found twice or more. The
-    windows are compared as hashes whose low bits hold the position, so that one sort brings
-    equal windows together.
+    windows are sorted by hashes whose low bits hold the position, which brings equal windows
+    together; neighbours are then compared by their whole hashes.
     """
     names = [f"`{c}`" for c in keep]
     step = docs.select(*names, F.coalesce(F.col(text), F.lit("")).alias("_text")).selectExpr(
         *names, "_text", r"array_remove(split(_text, r'[\x20\x09-\x0D]+'), '') AS _words",
-        r"filter(split(_text, '\n'), l -> btrim(l, ' \t\n\u000b\f\r') != '') AS _lines")
+        r"filter(split(_text, '\n'), l -> btrim(l, ' \t\n\u000b\u000c\r') != '') AS _lines")
     step = step.selectExpr(
         *names, "CAST(size(_words) AS BIGINT) AS n_words", "CAST(length(array_join(_words, '')) AS BIGINT) AS word_chars",
         "CAST(length(regexp_replace(_text, '[^#*$%&|<>]+', '')) AS BIGINT) AS n_symbols",
         "CAST(size(_lines) - size(array_distinct(_lines)) AS BIGINT) AS n_dup_lines",
         "transform(_words, w -> xxhash64(w)) AS _h", "CAST(ceil(log2(size(_words) + 2)) AS INT) AS _b")
     counts = [*names, "n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    step = step.selectExpr(*counts, "_b", """sort_array(transform(
+    place = "int({} & (shiftleft(1L, _b) - 1))"
+    window = "xxhash64(get(_h, {0}), get(_h, {0} + 1), get(_h, {0} + 2))"
+    step = step.selectExpr(*counts, "_b", "_h", f"""sort_array(transform(
         CASE WHEN n_words >= 3 THEN sequence(0L, n_words - 3) ELSE array() END,
-        i -> shiftleft(xxhash64(get(_h, int(i)), get(_h, int(i) + 1), get(_h, int(i) + 2)), _b) | i)) AS _sorted""")
-    step = step.selectExpr(*counts, "_b", """sort_array(transform(
-        filter(_sorted, (x, i) -> shiftright(x, _b) = shiftright(get(_sorted, i - 1), _b)
-                               OR shiftright(x, _b) = shiftright(get(_sorted, i + 1), _b)),
+        i -> shiftleft({window.format("int(i)")}, _b) | i)) AS _sorted""")
+    same = " OR ".join(
+        f"(shiftright(x, _b) = shiftright({other}, _b) AND {window.format(place.format('x'))} = {window.format(place.format(other))})"
+        for other in ("get(_sorted, i - 1)", "get(_sorted, i + 1)"))
+    step = step.selectExpr(*counts, "_b", f"""sort_array(transform(
+        filter(_sorted, (x, i) -> {same}),
         x -> x & (shiftleft(1L, _b) - 1))) AS _starts""")
     return step.selectExpr(*counts, """aggregate(_starts, named_struct('last', -3L, 'n', 0L),
         (s, p) -> named_struct('last', p, 'n', s.n + least(3L, p - s.last)), s -> s.n) AS n_repeat_words""")
@@ -96,16 +102,22 @@ def reject_outliers(statistics: DataFrame, group: tuple[str, ...], tables: WorkT
         "part", *[F.col(x)[1].alias(f"m{i}") for i, x in enumerate(names)],
         *[(F.pow((F.col(names[i])[2] - F.col(names[i])[0]) / 1.35, 2) if i == j else F.lit(0.0)).alias(f"c{i}{j}")
           for i, j in pairs]), tables)
+    few = model.count() <= BROADCAST_GROUPS
+
+    def of_group(table: DataFrame) -> DataFrame:
+        """A row per group, sent to the documents where they are few: a large group then stays spread out."""
+        return F.broadcast(table) if few else table
+
     for _ in range(STEPS):
-        measured = known.join(model, "part").withColumn("distance", F.expr(_distance())).select("part", *names, "distance")
+        measured = known.join(of_group(model), "part").withColumn("distance", F.expr(_distance())).select("part", *names, "distance")
         reach = tables.keep(measured.groupBy("part").agg(F.percentile_approx("distance", NEAR_SHARE, 1000).alias("reach")))
-        near = measured.join(reach, "part").filter("distance <= reach")
+        near = measured.join(of_group(reach), "part").filter("distance <= reach")
         model = _factor(near.groupBy("part").agg(
             *[F.avg(x).alias(f"m{i}") for i, x in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs]), tables)
-    measured = points.join(model, "part", "left").withColumn("distance", F.expr(_distance()))
+    measured = points.join(of_group(model), "part", "left").withColumn("distance", F.expr(_distance()))
     scale = tables.keep(measured.groupBy("part").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle")))
-    return (measured.join(scale, "part", "left")
+    return (measured.join(of_group(scale), "part", "left")
             .withColumn("distance", F.col("distance") / F.greatest(F.col("middle") / _MIDDLE, F.lit(1.0)))
             .withColumn("typical", F.coalesce(F.col("distance") <= cutoff, F.lit(False)))
             .select(*statistics.columns, "distance", "typical"))
