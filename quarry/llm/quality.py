@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import Run, Words, add_columns, byte_class, mix64, per_document, runs, words
+from quarry.llm.samples import training_texts
 from quarry.sources.tables import read_table, spread_for_parsing
 
 #: Expected number of documents that the scorer is fitted on.
@@ -141,8 +142,8 @@ def score_quality(docs: DataFrame, text: str = "text", keep: list[str] | None =
                   training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """``docs`` with ``quality`` (0 to 1) and ``good`` (at least a half).
 
-    The vote counts cover every document; the scorer is fitted on a sample of about
-    ``training_documents``, chosen by a hash of the text. A null or blank text has quality 0.
+    The vote counts cover every document; the scorer is fitted on a sample of at most
+    ``training_documents`` different texts, chosen by a hash. A null or blank text has quality 0.
     Input columns named like the new ones are replaced.
     """
     spark = docs.sparkSession
@@ -168,8 +169,7 @@ def score_quality(docs: DataFrame, text: str = "text", keep: list[str] | None =
                 made["value"].append(count / max(high - low, 1))
         return made
 
-    part = min(1.0, training_documents / int(counted["count"].sum()))
-    chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30)))
+    chosen = training_texts(texts, training_documents, int(counted["count"].sum()))
     sample = add_columns(chosen, "text", "pattern INT, index ARRAY<INT>, value ARRAY<FLOAT>", describe, keep=[]).toArrow()
     documents = [(np.asarray(i, np.int64), np.asarray(v, float)) for i, v in
                  zip(sample.column("index").to_pylist(), sample.column("value").to_pylist())]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import add_columns
 from quarry.llm.crf import Adam, gradients, viterbi
+from quarry.llm.samples import training_texts
 from quarry.llm.spans import Span, add_new, columns
 from quarry.sources.tables import read_table, spread_for_parsing
 
@@ -232,8 +233,7 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     named like new ones are replaced.
     """
     texts = docs.select(F.col(text).alias("text"))
-    part = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30))).toArrow()
+    sample = training_texts(texts, TRAINING_DOCUMENTS, docs.count()).toArrow()
     weights = docs.sparkSession.sparkContext.broadcast(train(sample.column("text").to_pylist()))
 
     def scan(column: pa.Array) -> dict:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 
 Span = tuple[str, int, int]
 
@@ -19,7 +20,20 @@ def as_text(spans: list[Span]) -> str:
 
 def add_new(base: list[Span], found: list[Span]) -> list[Span]:
     """``base`` and those of ``found`` that overlap none of it."""
-    return base + [f for f in found if all(f[2] <= b[1] or f[1] >= b[2] for b in base)]
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted(span[1:] for span in base):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def is_free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)  # stretches that start before the span's end
+        return not before or ends[before - 1] <= start
+
+    return base + [span for span in found if is_free(*span[1:])]
 
 
 def columns(base: list[list[Span]], every: list[list[Span]], kinds: tuple[str, ...]) -> dict:

@@ -1,8 +1,11 @@
 """Secret patterns and the trained field. All credentials here are made up for the test."""
 
 import random
+import time
 
+from quarry.llm.samples import training_texts
 from quarry.llm.secret_scan import base_spans, find_secrets, model_spans, train
+from quarry.llm.spans import add_new
 
 
 def test_patterns():
@@ -40,3 +43,18 @@ def test_odd_rows(spark):
     assert rows[1].spans == rows[2].spans == "" and rows[1].base_sha256.startswith("e3b0c442")
     assert rows[3].spans == "assign:2:27,hex:11:27"
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_many_spans_are_merged_in_little_time():
+    base = [("hex", 20 * i, 20 * i + 16) for i in range(200_000)] + [("assign", 30, 50)]
+    found = [("secret", 20 * i + 16 + i % 2, 20 * i + 20) for i in range(200_000)]
+    began = time.process_time()
+    assert len(add_new(base, found)) == len(base) + len(found) - 1  # the one within the assignment
+    assert time.process_time() - began < 5
+
+
+def test_training_texts_are_distinct_and_bounded(spark):
+    texts = spark.createDataFrame([("copy",)] * 500 + [(f"text {i}" * 5000,) for i in range(100)] + [(None,)], "t STRING")
+    chosen = [r.t for r in training_texts(texts, 1000, texts.count()).collect()]
+    assert len(chosen) == len(set(chosen)) == 102 and max(len(t or "") for t in chosen) == 20_000
+    assert training_texts(texts, 50, 10).count() == 50
