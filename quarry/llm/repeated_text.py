@@ -11,7 +11,7 @@ smallest hash, so equal strings have equal anchors at equal places. Work narrows
 3. Different contexts of one anchor are joined to a text in which the anchor is one symbol, and
    sorted by suffix (``quarry.llm.suffix_groups``). Strings are equal where neighbours in that
    order agree for ``WINDOW - DENSE + 1`` symbols. An anchor with very many contexts is sorted in
-   parts, and strings still single in their part are counted across parts by hash.
+   parts, and the different strings of its parts are then compared by hash.
 
 Texts that are null or shorter than ``WINDOW`` bytes are kept whole; repeated rows remove each other.
 """
@@ -33,7 +33,7 @@ from quarry.sources.tables import read_table
 from quarry.sources.work import WorkTables
 
 WINDOW = 200
-SPARSE = 32
+SPARSE = 64
 DENSE = 160
 #: Symbols in which neighbouring suffixes must agree: the anchor and the bytes around it.
 AGREE = WINDOW - DENSE + 1
@@ -41,6 +41,8 @@ AGREE = WINDOW - DENSE + 1
 STRETCH = 1 << 20
 #: Contexts of one anchor that are sorted together; more are split into parts.
 CONTEXTS = 2000
+#: Contexts that one task sorts, some seconds' work.
+CONTEXTS_PER_TASK = 20_000
 #: Symbols sorted together, if they belong to several anchors.
 SORTED = 200_000
 
@@ -115,12 +117,12 @@ def _sparse_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, text, places) to (anchor, before, context, key, first): the bytes around each long anchor.
+    """(key, text, copies, places) to (anchor, before, context, key, first, n): the bytes around each long anchor.
 
     ``context`` lacks the anchor itself, which follows its first ``before`` bytes.
     """
     for batch in batches:
-        for key, text, places in zip(*(batch.column(i) for i in range(3))):
+        for key, text, copies, places in zip(*(batch.column(i) for i in range(4))):
             raw = text.as_buffer()
             data = np.frombuffer(raw, np.uint8)
             spans = places.values.flatten()
@@ -135,13 +137,16 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), pa.array((at - first).astype(np.int32)),
                      pa.array([raw[a:m] + raw[m + DENSE:b] for a, b, m in cuts], pa.binary()),
-                     pa.repeat(key, len(first)), pa.array(first.astype(np.int32))],
-                    ["anchor", "before", "context", "key", "first"])
+                     pa.repeat(key, len(first)), pa.array(first.astype(np.int32)), pa.repeat(copies, len(first))],
+                    ["anchor", "before", "context", "key", "first", "n"])
 
 
 def _repeated_starts(anchors: np.ndarray, befores: np.ndarray, contexts: list[bytes],
                      split: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Which string starts of each context occur in another one, as bits, and hashes of the others if ``split``."""
+    """Which string starts of each context occur in another one, as bits; with ``split`` also the strings' hashes.
+
+    Of equal strings just the first in suffix order has its hash, the others have 0.
+    """
     sizes = np.array([len(c) for c in contexts]) + 2  # a separator before and the anchor's symbol within
     begin = np.cumsum(sizes) - sizes
     _, names = np.unique(anchors, return_inverse=True)
@@ -160,33 +165,35 @@ def _repeated_starts(anchors: np.ndarray, befores: np.ndarray, contexts: list[by
         near = near[symbols[order[near] + step] == symbols[order[near + 1] + step]]
     repeated = np.zeros(len(symbols), bool)
     repeated[order[near]] = repeated[order[near + 1]] = True
+    follows = np.zeros(len(symbols), bool)
+    follows[order[near + 1]] = True
     place = np.arange(len(symbols)) - begin[owner] - 1
     bits = np.zeros(len(contexts), np.int64)
     found = np.flatnonzero(repeated)
     np.bitwise_or.at(bits, owner[found], np.int64(1) << place[found])
-    single = [np.zeros(0, np.int64)] * len(contexts)
+    strings = [np.zeros(0, np.int64)] * len(contexts)
     if split.any():
         values = np.zeros(len(symbols), np.uint64)
         values[other] = _BYTES[raw]
         values[begin + 1 + befores] = mix64(anchors.view(np.uint64))
         for i in np.flatnonzero(split):
             hashes = window_hashes(values[begin[i] + 1:begin[i] + sizes[i]], AGREE).view(np.int64)
-            single[i] = np.where((bits[i] >> np.arange(len(hashes))) & 1, 0, hashes)
-    return bits, single
+            strings[i] = np.where(follows[begin[i] + 1:begin[i] + 1 + len(hashes)], 0, hashes)
+    return bits, strings
 
 
 def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted (anchor, part, before, context, split) to (anchor, before, context, repeated, single)."""
+    """Sorted (anchor, part, before, context, split) to (anchor, before, context, repeated, strings)."""
     held: list[pa.RecordBatch] = []
 
     def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if len(table):
             anchors, befores = table["anchor"].to_numpy(), table["before"].to_numpy()
             contexts, split = table["context"].to_pylist(), table["split"].to_numpy()
-            bits, single = _repeated_starts(anchors, befores, contexts, split)
+            bits, strings = _repeated_starts(anchors, befores, contexts, split)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors), pa.array(befores), pa.array(contexts, pa.binary()), pa.array(bits),
-                 pa.array(single, pa.list_(pa.int64()))], ["anchor", "before", "context", "repeated", "single"])
+                 pa.array(strings, pa.list_(pa.int64()))], ["anchor", "before", "context", "repeated", "strings"])
 
     for batch in batches:
         held.append(batch)
@@ -242,26 +249,30 @@ def repeated_starts(texts: DataFrame, tables: WorkTables) -> DataFrame:
         long_enough.select("key", "text")
         .mapInArrow(_sparse_places, "anchor long, key binary, first int, starts int")
         .groupBy("anchor", "key", "first", "starts").agg(F.count(F.lit(1)).alias("n")))
-    recurring = places.groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1").select("anchor")
+    # counts are stored before they are joined, so that Spark can split a hot anchor's rows in the join
+    recurring = tables.keep(places.groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1").select("anchor"))
     stretches = tables.keep(places.join(recurring, "anchor")
                             .groupBy("key").agg(F.collect_list(F.struct("first", "starts")).alias("places")))
-    tables.drop(places)
+    tables.drop(places, recurring)
     contexts = tables.keep(
-        long_enough.join(stretches, "key").select("key", "text", "places")
-        .mapInArrow(_contexts, "anchor long, before int, context binary, key binary, first int")
-        .groupBy("anchor", "before", "context", "key", "first").agg(F.count(F.lit(1)).alias("n")))
+        long_enough.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+        .join(stretches, "key").select("key", "text", "copies", "places")
+        .mapInArrow(_contexts, "anchor long, before int, context binary, key binary, first int, n long"))
     tables.drop(stretches)
     different = tables.keep(contexts.groupBy("anchor", "before", "context").agg(F.sum("n").alias("n")))
-    per_anchor = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts"))
+    several = tables.keep(different.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1"))
+    to_sort = several.agg(F.coalesce(F.sum("contexts"), F.lit(0))).first()[0]
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, to_sort // CONTEXTS_PER_TASK)
     parts = F.ceil(F.col("contexts") / CONTEXTS)
     compared = tables.keep(
-        different.join(per_anchor.filter("contexts > 1"), "anchor")
+        different.join(several, "anchor")
         .select("anchor", F.pmod(F.xxhash64("before", "context"), parts).alias("part"), "before", "context",
                 (parts > 1).alias("split"))
-        .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-        .mapInArrow(_compare_contexts, "anchor long, before int, context binary, repeated long, single array<long>"))
-    apart = compared.filter(F.size("single") > 0).select(
-        "anchor", "before", "context", F.posexplode("single").alias("place", "string")).filter("string != 0")
+        .repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part")
+        .mapInArrow(_compare_contexts, "anchor long, before int, context binary, repeated long, strings array<long>"))
+    tables.drop(several)
+    apart = compared.filter(F.size("strings") > 0).select(
+        "anchor", "before", "context", F.posexplode("strings").alias("place", "string")).filter("string != 0")
     again = apart.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
     every = F.expr("shiftleft(1L, octet_length(context) - {} + 1) - 1".format(WINDOW - DENSE))
     verdicts = tables.keep(
