@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -44,10 +46,12 @@ def read(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     elements = [Element("", "", -1, 0, len(html))]
     pieces: list[tuple[int, str]] = []
     opened, position = [0], 0
+    waiting: Counter[str] = Counter()  # open elements by tag: spares a search for one that isn't there
 
     def close(depth: int, at: int) -> None:
         for index in opened[depth:]:
             elements[index].end = at
+            waiting[elements[index].tag] -= 1
         del opened[depth:]
 
     for token in _TOKEN.finditer(html):
@@ -58,13 +62,13 @@ def read(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if not tag:
             continue
         if token[2]:
-            for depth in range(len(opened) - 1, 0, -1):
+            for depth in range(len(opened) - 1, 0, -1) if waiting[tag] > 0 else ():
                 if elements[opened[depth]].tag == tag:
                     close(depth, position)
                     break
             continue
         ends, limits = _ENDS.get(tag, ((), ()) if tag in INLINE else ({"p"}, {"table", "article", "section", "div"}))
-        for depth in range(len(opened) - 1, 0, -1) if ends else ():
+        for depth in range(len(opened) - 1, 0, -1) if any(waiting[end] > 0 for end in ends) else ():
             if elements[opened[depth]].tag in ends:
                 close(depth, token.start())
                 break
@@ -75,29 +79,29 @@ def read(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             pieces.append((opened[-1], " "))
         if tag not in VOID and not token[4].endswith("/"):
             opened.append(len(elements) - 1)
+            waiting[tag] += 1
     if position < len(html):
         pieces.append((opened[-1], unescape(html[position:])))
     close(1, len(html))
     return elements, pieces
 
 
-def blocks(elements: list[Element], pieces: list[tuple[int, str]], dropped: list[bool]) -> str:
-    """The text outside dropped elements: one line per block, white space made single."""
-    lines: list[str] = []
-    current, owner = [], -1
+def block_pieces(elements: list[Element], pieces: list[tuple[int, str]], dropped: list[bool]) -> list[tuple[int, int, str]]:
+    """The text outside dropped elements as (block, element, text), in page order.
+
+    A block is an element that is not inline; its inline elements' text belongs to it.
+    """
     block_of = list(range(len(elements)))
     for i, element in enumerate(elements):
         if element.tag in INLINE:
             block_of[i] = block_of[element.parent]
-    for index, text in pieces:
-        if dropped[index]:
-            continue
-        if block_of[index] != owner:
-            lines.append(" ".join("".join(current).split()))
-            current, owner = [], block_of[index]
-        current.append(text)
-    lines.append(" ".join("".join(current).split()))
-    return "\n".join(line for line in lines if line)
+    return [(block_of[index], index, text) for index, text in pieces if not dropped[index]]
+
+
+def lines(found: list[tuple[int, str]]) -> str:
+    """One line per run of pieces (block, text) of the same block, white space made single; no empty lines."""
+    joined = (" ".join("".join(text for _, text in run).split()) for _, run in groupby(found, key=lambda piece: piece[0]))
+    return "\n".join(line for line in joined if line)
 
 
 def visible_text(html: str) -> tuple[str, list[Element]]:
@@ -106,4 +110,4 @@ def visible_text(html: str) -> tuple[str, list[Element]]:
     dropped = [False] * len(elements)
     for i, element in enumerate(elements[1:], 1):
         dropped[i] = dropped[element.parent] or element.tag == "head"
-    return blocks(elements, pieces, dropped), elements
+    return lines([(block, text) for block, _, text in block_pieces(elements, pieces, dropped)]), elements
