@@ -200,8 +200,89 @@ def reachable(spark: SparkSession, node_count: int, arcs: DataFrame, source: int
     return spark.read.parquet(out)
 
 
+def _trimmed(arcs: DataFrame, tables: WorkTables) -> DataFrame:
+    """Stored ``arcs`` without those before or after which no other follows, again and again."""
+    count = arcs.count()
+    while count:
+        into, out_of = arcs.select(F.col("dst").alias("src")).distinct(), arcs.select(F.col("src").alias("dst")).distinct()
+        kept = tables.keep(arcs.join(into, "src", "left_semi").join(out_of, "dst", "left_semi").select("src", "dst"))
+        tables.drop(arcs)
+        arcs, before, count = kept, count, kept.count()
+        if count == before:
+            break
+    return arcs
+
+
+def _least_ancestors(arcs: DataFrame, tables: WorkTables) -> DataFrame:
+    """For every node with an arc out of it, the smallest id from which arcs lead to it (or its own)."""
+    labels = tables.keep(arcs.select(F.col("src").alias("page_id")).distinct().withColumn("component", F.col("page_id")))
+    changed = labels
+    while True:
+        offers = (changed.select(F.col("page_id").alias("src"), "component").join(arcs, "src")
+                  .groupBy(F.col("dst").alias("page_id")).agg(F.min("component").alias("offer")))
+        improved = tables.keep(offers.join(labels, "page_id").filter(F.col("offer") < F.col("component"))
+                               .select("page_id", F.col("offer").alias("component")))
+        if changed is not labels:
+            tables.drop(changed)
+        if improved.isEmpty():
+            return labels
+        lowered = tables.keep(_lower(labels, improved))
+        tables.drop(labels)
+        labels, changed = lowered, improved
+
+
+def cycle_groups(spark: SparkSession, arcs: DataFrame) -> DataFrame:
+    """Nodes from which arcs lead back to themselves, grouped by the nodes that reach each other.
+
+    Nodes that nothing leads to or from are trimmed. Every other node takes the smallest id that
+    reaches it as its colour. A node of its own colour and those of that colour that reach it are a
+    group. Groups lie within one colour, so only arcs within colours, without the groups found, go
+    on to the next round. Returns ``page_id``, ``cycle_group`` (the group's smallest id) and ``group_pages``.
+    """
+    tables = WorkTables(spark, "link-cycles")
+    out = f"{tables.root}/groups"
+    empty = spark.createDataFrame([], "page_id BIGINT, cycle_group BIGINT")
+    empty.write.parquet(out)
+    left = _trimmed(tables.keep(arcs.filter("src != dst").select("src", "dst")), tables)
+    while not left.isEmpty():
+        colour = _least_ancestors(left, tables)
+        of_src, of_dst = (colour.select(F.col("page_id").alias(end), F.col("component").alias(f"of_{end}")) for end in ("src", "dst"))
+        within = tables.keep(left.join(of_src, "src").join(of_dst, "dst").filter("of_src = of_dst")
+                             .select("src", "dst", F.col("of_src").alias("cycle_group")))
+        members = tables.keep(colour.filter("page_id = component").select("page_id", F.col("component").alias("cycle_group")))
+        reached = [members]
+        while not reached[-1].isEmpty():
+            known = reached[0]
+            for step in reached[1:]:
+                known = known.unionByName(step)
+            reached.append(tables.keep(
+                within.join(reached[-1].select(F.col("page_id").alias("dst")), "dst").select(F.col("src").alias("page_id"), "cycle_group")
+                .distinct().join(known.select("page_id"), "page_id", "left_anti")))
+        for step in reached[1:]:
+            members = members.unionByName(step)
+        members = tables.keep(members)
+        members.write.mode("append").parquet(out)
+        rest = within.select("src", "dst")
+        for end in ("src", "dst"):
+            rest = rest.join(members.select(F.col("page_id").alias(end)), end, "left_anti")
+        rest = tables.keep(rest.select("src", "dst"))
+        tables.drop(left, colour, within, members, *reached)
+        left = _trimmed(rest, tables)
+    found = spark.read.parquet(out)
+    sizes = tables.keep(found.groupBy("cycle_group").agg(F.count(F.lit(1)).alias("group_pages")))
+    larger = found.join(sizes.filter("group_pages > 1"), "cycle_group").select("page_id", "cycle_group", "group_pages")
+    alone = (arcs.filter("src = dst").select(F.col("src").alias("page_id")).distinct().join(larger, "page_id", "left_anti")
+             .select("page_id", F.col("page_id").alias("cycle_group"), F.lit(1).cast("long").alias("group_pages")))
+    return larger.unionByName(alone)
+
+
 # ---------------------------------------------------------------- queries over stored tables
 
+def cycle_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, arcs = _graph(spark, tables_dir)
+    return cycle_groups(spark, arcs)
+
+
 def dead_end_closure_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     node_count, arcs = _graph(spark, tables_dir)
     return dead_end_rounds(spark, node_count, arcs)

@@ -110,3 +110,38 @@ def test_loops_leave_only_their_result(spark, sf0001):
     left = [d for d in os.listdir(root) if d not in before]
     assert len(left) == len(graph_queries)
     assert all(len(os.listdir(os.path.join(root, d))) == 1 for d in left)
+
+
+def plain_cycle_groups(pairs) -> set[tuple[int, int, int]]:
+    follow = {}
+    for s, d in pairs:
+        follow.setdefault(s, set()).add(d)
+
+    def reached(start):
+        seen, queue = set(), deque(follow.get(start, ()))
+        while queue:
+            v = queue.popleft()
+            if v not in seen:
+                seen.add(v)
+                queue.extend(follow.get(v, ()))
+        return seen
+
+    beyond = {v: reached(v) for v in follow}
+    groups = {v: {u for u in beyond[v] if v in beyond.get(u, ())} for v in follow if v in beyond[v]}
+    return {(v, min(group), len(group)) for v, group in groups.items()}
+
+
+def test_cycle_groups(spark, graph):
+    n, arcs, pairs = graph
+    found = {tuple(r) for r in G.cycle_groups(spark, arcs).collect()}
+    assert found == plain_cycle_groups(pairs)
+    dead = {r.page_id for r in G.dead_end_rounds(spark, n, arcs).collect()}
+    assert not dead & {page for page, _, _ in found}
+
+
+@pytest.mark.parametrize("pairs", [
+    [], [(1, 1)], [(0, 1), (1, 2)], [(0, 1), (1, 0), (1, 2), (2, 3), (3, 2), (3, 4), (5, 0)],
+    [(i, i + 1) for i in range(9)] + [(9, 0), (20, 9), (20, 21), (21, 20), (4, 4), (9, 30), (30, 31), (31, 30), (31, 32)]])
+def test_cycle_groups_of_small_graphs(spark, pairs):
+    arcs = spark.createDataFrame(pairs, "src BIGINT, dst BIGINT")
+    assert {tuple(r) for r in G.cycle_groups(spark, arcs).collect()} == plain_cycle_groups(pairs)
