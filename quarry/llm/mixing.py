@@ -6,7 +6,8 @@ is cut where the target is reached. How many blocks of each source an output sha
 drawn by a splitting tree: the set of shards is halved again and again, and the blocks of
 each half are a uniform draw without replacement, so that the quotas follow the
 multivariate hypergeometric law and add up exactly. Each shard then takes the next blocks
-of the permuted order and shuffles its rows locally.
+of the permuted order and shuffles its rows locally. Shards grow in number with the data;
+past a million blocks, blocks grow instead, which bounds the work of drawing quotas.
 
 Only DataFrame and SQL functions are used.
 """
@@ -20,6 +21,10 @@ from quarry.sources.tables import read_table
 from quarry.sources.work import WorkTables
 
 BLOCK_ROWS = 1000
+#: Blocks of all sources, about: beyond it, each holds more than ``BLOCK_ROWS`` rows.
+MOST_BLOCKS = 1 << 20
+#: A shard gets at most so many blocks, but there are never fewer shards than ``OUTPUT_SHARDS``.
+SHARD_BLOCKS = 16
 OUTPUT_SHARDS = 32
 #: A source is repeated at most so many times.
 MAX_PASSES = 3
@@ -79,7 +84,9 @@ def shard_quotas(sources: DataFrame, shards: int = OUTPUT_SHARDS) -> DataFrame:
         F.col("all.key").alias("keys"), F.col("all.draws").alias("counts"), F.lit(0).alias("low"), F.lit(shards).alias("high"))
     total = sources.agg(F.coalesce(F.sum("draws"), F.lit(0))).first()[0]
     share = lambda shard: F.floor(F.lit(total) * shard / F.lit(shards)).cast("bigint")
-    for _ in range((shards - 1).bit_length()):
+    for level in range((shards - 1).bit_length()):
+        if level == 5:  # from here on, many tasks split the sets of shards
+            nodes = nodes.repartition(32, "low")
         middle = F.floor((F.col("low") + F.col("high") + 1) / 2).cast("int")
         nodes = nodes.withColumn("mid", middle).withColumn(
             "first", _half(F.col("counts"), share(F.col("mid")) - share(F.col("low")), F.hash("low", "high")))
@@ -101,11 +108,26 @@ def _place(docs: DataFrame, seed: int) -> DataFrame:
                        F.xxhash64("doc_id", "text", F.lit(seed)).alias("place"))
 
 
-def mixing_plan(placed: DataFrame, weights: DataFrame, tables: WorkTables, shards: int = OUTPUT_SHARDS) -> DataFrame:
-    """What to take of each block of each source, from rows (key, place, size)."""
-    sources = tables.keep(targets(tables.keep(
-        placed.groupBy("key").agg(F.sum("size").alias("size"), F.count("key").alias("n"))
-        .join(weights, "key"))).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)))
+def _dealt_draws(draws: DataFrame, shards: int) -> DataFrame:
+    """The shard of every draw of every source, as ``key, draw, shard``."""
+    ranges = F.transform("bounds", lambda upto, i: F.struct(
+        i.alias("shard"), F.coalesce(F.get("bounds", i - 1), F.lit(0)).alias("first"), upto.alias("upto")))
+    return (shard_quotas(draws, shards).select("key", F.explode(ranges).alias("r")).select("key", "r.*")
+            .filter("first < upto")
+            .select("key", F.explode(F.sequence("first", F.col("upto") - 1)).alias("draw"), "shard"))
+
+
+def mixing_plan(placed: DataFrame, weights: DataFrame, tables: WorkTables, block_rows: int = BLOCK_ROWS,
+                shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
+    """What to take of each block of each source, from rows (key, place, size).
+
+    ``shards`` lists the output shard of each copy of the block; its last copy may be cut
+    at the place ``cut``.
+    """
+    sized = tables.keep(placed.groupBy("key").agg(F.sum("size").alias("size"), F.count("key").alias("n"))
+                        .join(weights, "key"))
+    rows = sized.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    sources = tables.keep(targets(sized).withColumn("blocks", F.ceil(F.col("n") / max(block_rows, rows / MOST_BLOCKS))))
     passes = F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("size"))).otherwise(0)
     sources = sources.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("size"))
 
@@ -123,20 +145,26 @@ def mixing_plan(placed: DataFrame, weights: DataFrame, tables: WorkTables, shard
     blocks = (blocks.join(cuts, ["key", "block"], "left")
               .withColumn("cut", F.when(F.col("room") >= F.col("words"), F.lit((1 << 63) - 1)).otherwise(F.col("cut"))))
     blocks = tables.keep(blocks.withColumn("cut", F.when(F.col("rest") > 0, F.col("cut"))))
-    draws = blocks.groupBy("key").agg(F.sum(F.col("passes") + F.col("cut").isNotNull().cast("int")).alias("draws"))
-    return tables.keep(blocks.join(shard_quotas(draws, shards), "key")
-                       .select("key", "block", "blocks", "position", "passes", "cut", "bounds", "source_size", "target"))
+    copies = F.col("passes") + F.col("cut").isNotNull().cast("int")
+    draws = tables.keep(blocks.groupBy("key").agg(F.sum(copies).alias("draws")))
+    total = draws.agg(F.coalesce(F.sum("draws"), F.lit(0))).first()[0]
+    drawn = (blocks.filter(copies > 0)
+             .select("key", "block", "blocks", "position", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)).alias("copy"))
+             .select("key", "block", "copy", (F.col("copy") * F.col("blocks") + F.col("position")).alias("draw")))
+    shards = (drawn.join(_dealt_draws(draws, max(OUTPUT_SHARDS, -(-total // shard_blocks))), ["key", "draw"])
+              .groupBy("key", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("dealt"))
+              .select("key", "block", F.col("dealt.shard").alias("shards")))
+    return tables.keep(blocks.join(shards, ["key", "block"], "left")
+                       .select("key", "block", "blocks", "passes", "cut", "source_size", "target",
+                               F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
 
 
 def _taken(placed: DataFrame, plan: DataFrame) -> DataFrame:
     """``placed`` with ``shards``: the output shard of every copy that the mix takes."""
     sizes = plan.groupBy("key").agg(F.first("blocks").alias("blocks"))
     copies = (F.col("passes") + F.coalesce((F.col("place") <= F.col("cut")).cast("int"), F.lit(0))).cast("int")
-    shard = lambda i: F.size(F.filter("bounds", lambda b: b <= i * F.col("blocks") + F.col("position")))
-    shards = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), shard)).otherwise(
-        F.array().cast("array<int>"))
     return (placed.join(sizes, "key").withColumn("block", F.pmod("place", "blocks")).drop("blocks")
-            .join(plan, ["key", "block"]).withColumn("shards", shards))
+            .join(plan, ["key", "block"]).withColumn("shards", F.slice("shards", F.lit(1), copies)))
 
 
 def source_weights(placed: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Source mixing: targets, block quotas, and what the mix takes."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.mixing import mix_documents, shard_quotas, source_mix_query, targets
+from quarry.llm.mixing import mix_documents, mixing_plan, shard_quotas, source_mix_query, targets
+from quarry.sources.work import WorkTables
 
 
 def plain_targets(sizes, weights, cap):
@@ -75,3 +77,15 @@ def test_stage_repeats_what_the_mix_takes(spark, tables):
     copies = sum(len(r.shards) for r in source_mix_query(spark, tables).collect())
     assert mixed.count() == copies
     assert mix_documents(spark, docs.limit(0), tables).count() == 0
+
+
+def test_shards_grow_with_the_data(spark):
+    placed = spark.range(4000).select(F.when(F.col("id") % 4 > 0, "=hot").otherwise("=b").alias("key"),
+                                      F.xxhash64("id").alias("place"), F.lit(3).cast("long").alias("size"))
+    weights = spark.createDataFrame([("=hot", 1), ("=b", 2)], "key STRING, weight INT")
+    plan = mixing_plan(placed, weights, WorkTables(spark, "mixing"), block_rows=10, shard_blocks=4).collect()
+    assert len(plan) == 400
+    shards = Counter(shard for row in plan for shard in row.shards)
+    copies = sum(row.passes + (row.cut is not None) for row in plan)
+    assert copies == shards.total() and len(shards) == -(-copies // 4)
+    assert max(shards.values()) <= 4 and min(shards.values()) >= 3
