@@ -130,7 +130,7 @@ def _mark(texts: pa.Array, searches: list[WindowSearch], names: np.ndarray,
     for i, found_items in items:
         hit_items[i] |= found_items
     return {"n_words": np.concatenate(counts) if counts else [],
-            "found": [{"ranges": r, "items": sorted(s)} for r, s in zip(hit_ranges, hit_items)]}
+            "item_ids": [{"ranges": r, "items": sorted(s)} for r, s in zip(hit_ranges, hit_items)]}
 
 
 def _covered(ranges: list[int]) -> int:
@@ -158,7 +158,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = 1 + size // pass_chars
-    wanted = [c for c in (docs.columns if keep is None else keep) if c not in ("n_words", "found")]
+    wanted = [c for c in (docs.columns if keep is None else keep)
+              if c not in ("n_words", "n_hit", "item_ids", "contaminated")]
     result = docs
     for number in range(passes):
         block = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).toArrow()
@@ -169,31 +170,30 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         if number + 1 < passes:
             checkpoint_root(spark)
             result = result.checkpoint()
-    hit = F.col("found.n_hit")
+    hit = F.col("item_ids.n_hit")
     return result.select(
-        *[F.col(f"`{c}`") for c in wanted if c not in ("n_hit", "item_ids", "contaminated")],
-        "n_words", hit.alias("n_hit"), F.col("found.items").alias("item_ids"),
+        *[F.col(f"`{c}`") for c in wanted], "n_words", hit.alias("n_hit"), F.col("item_ids.items").alias("item_ids"),
         ((hit > 0) & (20 * hit >= F.col("n_words"))).alias("contaminated"))
 
 
 def _one_pass(docs: DataFrame, text: str, searches, wanted: list[str], number: int,
               passes: int) -> DataFrame:
-    """Search one block of items; what earlier blocks found comes in ``found``."""
+    """Search one block of items; what earlier blocks found comes in ``item_ids``."""
     chained = number > 0
     source = docs
     if chained:
-        source = docs.withColumn("_in", F.struct(F.col(f"`{text}`").alias("text"), "found"))
+        source = docs.withColumn("n_hit", F.struct(F.col(f"`{text}`").alias("text"), "item_ids"))
 
     def compute(column: pa.Array) -> dict:
-        texts, earlier = (column.field("text"), column.field("found")) if chained else (column, None)
+        texts, earlier = (column.field("text"), column.field("item_ids")) if chained else (column, None)
         made = _mark(texts, *searches.value, earlier)
-        for value in made["found"]:
+        for value in made["item_ids"]:
             value["n_hit"] = _covered(value["ranges"])
         return made
 
     last = number + 1 == passes
-    return add_columns(source, "_in" if chained else text,
-                       "n_words BIGINT, found STRUCT<ranges: ARRAY<BIGINT>, items: ARRAY<STRING>,"
+    return add_columns(source, "n_hit" if chained else text,
+                       "n_words BIGINT, item_ids STRUCT<ranges: ARRAY<BIGINT>, items: ARRAY<STRING>,"
                        " n_hit: BIGINT>",
                        compute, wanted if last else list(dict.fromkeys([*wanted, text])))
 

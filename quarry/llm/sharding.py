@@ -53,7 +53,7 @@ def row_at(shard: np.ndarray, slot: np.ndarray, count: int, shards: int = SHARDS
 def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
     """``docs`` with ``shard`` (0..shards-1) and ``slot`` (0.. without gaps in each shard).
 
-    ``docs`` must come straight from ``spark.read.parquet``. Shard sizes differ by one row at
+    ``docs`` must be columns of a table from ``spark.read.parquet``. Shard sizes differ by one row at
     most. The assignment depends on stored order only, so nulls, repeated rows and texts of
     any length make no difference; existing columns of these names are replaced.
     """
@@ -63,16 +63,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataF
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(permute(number.to_numpy(), count, seed))
 
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    return (number_parquet_rows(docs, "_number").withColumn("_place", place("_number"))
-            .select(*[F.col(f"`{c}`") for c in kept],
-                    F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
-                    F.floor(F.col("_place") / shards).alias("slot")))
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")])
+    return (number_parquet_rows(docs.select(kept.alias("row")), "number").select("row", place("number").alias("place"))
+            .select("row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+                    F.floor(F.col("place") / shards).alias("slot")))
 
 
 def document_shards_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document, with its size in bytes and its text's checksum."""
-    placed = assign_shards(read_table(spark, tables_dir, "documents"))
+    placed = assign_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return placed.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),

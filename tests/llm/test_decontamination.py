@@ -68,3 +68,12 @@ def test_empty_benchmark(spark):
     benchmark = spark.createDataFrame([], "item_id INT, text STRING")
     row = mark_contamination(docs, benchmark).first()
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
+
+
+@pytest.mark.parametrize("pass_chars", [16_000_000, 200])
+def test_columns_named_like_inner_ones_are_kept(spark, rows, pass_chars):
+    docs, items = rows
+    table = spark.createDataFrame([(i, t, "f", "i") for i, t in enumerate(docs)], "doc_id INT, text STRING, found STRING, _in STRING")
+    marked = mark_contamination(table, spark.createDataFrame(items, "item_id INT, text STRING"), pass_chars=pass_chars)
+    assert marked.columns == [*table.columns, "n_words", "n_hit", "item_ids", "contaminated"]
+    assert {(r["found"], r["_in"]) for r in marked.collect()} == {("f", "i")}

@@ -14,6 +14,29 @@ def test_emails_equal_the_regular_expression():
         assert [s[1:] for s in base_spans(text) if s[0] == "email"] == [m.span() for m in pattern.finditer(text)], text
 
 
+def luhn(digits):
+    total = 0
+    for place, digit in enumerate(map(int, reversed(digits))):
+        total += digit if place % 2 == 0 else sum(divmod(2 * digit, 10))
+    return total % 10 == 0
+
+
+def test_numbers_equal_the_regular_expressions():
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    kinds = {"ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)}
+    rng, seen = random.Random(12), set()
+    for alphabet in ("012.", "0127 -", "+12 ().-", "+0123456789 .-é"):
+        for _ in range(3000):
+            text = "".join(rng.choice(alphabet) for _ in range(rng.randrange(40)))
+            for kind, (pattern, passes) in kinds.items():
+                want = [m.span() for m in re.finditer(pattern, text) if passes(m[0])]
+                assert [s[1:] for s in base_spans(text) if s[0] == kind] == want, (kind, text)
+                seen |= {kind} if want else set()
+    assert seen == set(kinds)
+
+
 def test_patterns():
     text = "at 10.20.30.255 or 10.20.30.256, card 4111-1111 1111 1111, 4111111111111112, +1 (555) 010-9999 x +12 3"
     assert [(k, text[a:b]) for k, a, b in base_spans(text)] == [
