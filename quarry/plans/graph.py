@@ -21,6 +21,8 @@ from quarry.sources.work import WorkTables
 
 #: Arcs in one partition of the kept arcs (about 100 MB).
 ARCS_PER_PARTITION = 4_000_000
+#: A component label is common if more than one in so many nodes bears it; so there are fewer common labels than this.
+COMMON_LABELS = 1000
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[int, DataFrame]:
@@ -128,6 +130,26 @@ def _lower(labels: DataFrame, lower: DataFrame) -> DataFrame:
             .select("page_id", F.coalesce("lower", "component").alias("component")))
 
 
+def _labels_in_use(labels: DataFrame) -> DataFrame:
+    """Each label in use with its number of nodes and its own label (``next``)."""
+    parents = labels.select(F.col("page_id").alias("component"), F.col("component").alias("next"))
+    return labels.groupBy("component").agg(F.count(F.lit(1)).alias("nodes")).join(parents, "component")
+
+
+def _label_moves(labels: DataFrame, in_use: DataFrame, node_count: int) -> DataFrame:
+    """Nodes whose label has a smaller label of its own, with that one as ``component``.
+
+    The few common labels are broadcast, so that a giant component's nodes stay where they are
+    instead of meeting in one task.
+    """
+    is_common = F.col("nodes") * COMMON_LABELS > node_count
+    common = F.broadcast(in_use.filter(is_common).select("component", "next"))
+    rare = in_use.filter(~is_common & (F.col("next") < F.col("component"))).select("component", "next")
+    return (labels.join(common, "component").filter(F.col("next") < F.col("component"))
+            .unionByName(labels.join(common, "component", "left_anti").join(rare, "component"))
+            .select("page_id", F.col("next").alias("component")))
+
+
 def components(spark: SparkSession, node_count: int, arcs: DataFrame) -> DataFrame:
     """Weakly connected components, each labelled by its smallest page id.
 
@@ -153,14 +175,12 @@ def components(spark: SparkSession, node_count: int, arcs: DataFrame) -> DataFra
                     .filter(F.col("offer") < F.col("component"))
                     .select("page_id", F.col("offer").alias("component")))
         offered = tables.keep(_lower(labels, improved))
-        parents = offered.select(F.col("page_id").alias("component"), F.col("component").alias("grand"))
-        jumped = (offered.join(parents, "component").filter(F.col("grand") < F.col("component"))
-                  .select("page_id", F.col("grand").alias("component")))
-        new_labels = tables.keep(_lower(offered, jumped))
+        in_use = tables.keep(_labels_in_use(offered))
+        new_labels = tables.keep(_lower(offered, _label_moves(offered, in_use, node_count)))
         new_changed = tables.keep(
             new_labels.join(labels.withColumnRenamed("component", "old"), "page_id")
             .filter(F.col("component") < F.col("old")).select("page_id", "component"))
-        for finished in {id(t): t for t in (labels, changed, offered)}.values():
+        for finished in {id(t): t for t in (labels, changed, offered, in_use)}.values():
             tables.drop(finished)
         labels, changed = new_labels, new_changed
         if changed.isEmpty():

@@ -101,6 +101,16 @@ def test_components_cross_a_long_chain_quickly(spark):
     assert got == expected
 
 
+def test_components_of_common_and_rare_labels(spark):
+    # a made-up hub with 2,000 pages, whose own smallest id is behind a chain, and 1,000 separate chains of three
+    pairs = [(1000, i) for i in range(1001, 3000)] + [(i, i + 1) for i in range(2999, 3020)] + [(3020, 0)]
+    pairs += [(base + 2, base + 1) for base in range(4000, 7000, 3)] + [(base + 2, base) for base in range(4000, 7000, 3)]
+    got = {r.page_id: r.component for r in G.components(spark, 7000, spark.createDataFrame(pairs, "src bigint, dst bigint")).collect()}
+    expected = {i: i for i in range(7000)} | {i: 0 for i in range(1000, 3021)}
+    expected |= {i: i - (i - 4000) % 3 for i in range(4000, 7000)}
+    assert got == expected
+
+
 def test_loops_leave_only_their_result(spark, sf0001):
     root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
     before = set(os.listdir(root))
