@@ -1,6 +1,7 @@
 """Secret patterns and the trained field. All credentials here are made up for the test."""
 
 import random
+import re
 import time
 
 from quarry.llm.samples import training_texts
@@ -15,6 +16,21 @@ def test_patterns():
                      ("access", "AKIA" + "X7" * 8), ("hex", "0af" * 6)}
 
 
+def test_patterns_equal_the_regular_expressions():
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = {"assign": (assign, lambda m: len(m[2]) >= 12), "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
+             "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 16)}
+    parts = ["Token", "api_key", "APIKEY", "secret", "=", ":", " ", "'", '"', "AKIA", "X7Q9", "0af93b", "abcdef", "é", "/x+", "\n"]
+    rng, seen = random.Random(11), set()
+    for _ in range(6000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(25)))
+        for kind, (pattern, passes) in kinds.items():
+            want = [m.span() for m in re.finditer(pattern, text) if passes(m)]
+            assert [s[1:] for s in base_spans(text) if s[0] == kind] == want, (kind, text)
+            seen |= {kind} if want else set()
+    assert seen == set(kinds)
+
+
 def test_field_finds_what_the_patterns_miss():
     rng = random.Random(6)
     key = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
