@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 #: Members of a group whose pairs are counted together; a larger group is cut into blocks.
 BLOCK = 200
+#: Pairs that one task counts (a few hundred MB of its memory).
+PAIRS_PER_TASK = 1_000_000
+
+
+def pair_partitions(members: DataFrame, group: str) -> int:
+    """Into how many partitions ``shared_counts`` of ``members`` should be dealt, by its number of pairs.
+
+    A group has far more pairs than members, so the bytes of the members say little about the work.
+    """
+    size = F.col("_size")
+    pairs = (members.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("_size"))
+             .agg(F.sum(size * (size - 1) / 2)).first()[0] or 0)
+    return max(members.sparkSession.sparkContext.defaultParallelism, int(pairs // PAIRS_PER_TASK) + 1)
 
 
 def shared_counts(members: DataFrame, group: str, item: str, block: int = BLOCK) -> DataFrame:
@@ -14,7 +27,8 @@ def shared_counts(members: DataFrame, group: str, item: str, block: int = BLOCK)
 
     ``members`` holds each (group, item) once. A group's items are dealt into blocks, and each two
     blocks of a group meet in a row of their own, so a large group is the work of many tasks. Pairs are
-    counted in each task before the shuffle, which so carries a pair once per task at most.
+    counted in each task before the shuffle, which so carries a pair once per task at most. Store the
+    result, or what is made of it, with ``pair_partitions`` partitions to bound the memory of a task.
     """
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
     blocks = F.ceil(F.col("_size") / block).cast("int")

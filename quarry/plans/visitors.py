@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.operators.counting import top_k, top_k_per_group
-from quarry.operators.shared import shared_counts
+from quarry.operators.shared import pair_partitions, shared_counts
 from quarry.plans.visits import TOP_K, VISITOR_KEY, visitor_counts
 from quarry.sources.tables import read_table
 from quarry.sources.work import WorkTables
@@ -62,15 +62,18 @@ def top_co_visitors(visits: DataFrame, k: int = TOP_K, busiest: int = BUSIEST) -
     members = tables.keep(visits.filter("uin != ''").select("uin", visitor.alias("visitor")).distinct())
     came = tables.keep(members.groupBy("visitor").agg(F.count(F.lit(1)).alias("came")))
     first = came.orderBy(F.desc("came"), "visitor").limit(busiest).select("visitor")
-    known = [r.shared for r in shared_counts(members.join(first, "visitor"), "uin", "visitor")
-             .orderBy(F.desc("shared")).limit(k).collect()]
-    least = max(2, known[-1] if len(known) == k else 0)
-    pairs = shared_counts(members.join(came.filter(F.col("came") >= least), "visitor"), "uin", "visitor")
+    busy = tables.keep(members.join(first, "visitor"))
+    known = [r.shared for r in tables.keep(
+        shared_counts(busy, "uin", "visitor").orderBy(F.desc("shared")).limit(k), pair_partitions(busy, "uin")).collect()]
+    least = max(2, min(known) if len(known) == k else 0)
+    often = tables.keep(members.join(came.filter(F.col("came") >= least), "visitor"))
+    pairs, partitions = shared_counts(often, "uin", "visitor"), pair_partitions(often, "uin")
     if least == 2:
-        pairs = tables.keep(pairs)
-        early = top_k_per_group(members.withColumn("same", F.lit(0)), ["uin"], "same", ["visitor"], 2 * k)
+        pairs = tables.keep(pairs, partitions)
+        early = tables.keep(top_k_per_group(members.withColumn("same", F.lit(0)), ["uin"], "same", ["visitor"], 2 * k))
         pairs = pairs.unionByName(shared_counts(early, "uin", "visitor").join(pairs, ["a", "b"], "left_anti"))
-    top = top_k(pairs, "shared", ["a", "b"], k)
+        partitions = max(partitions, pair_partitions(early, "uin"))
+    top = tables.keep(top_k(pairs, "shared", ["a", "b"], k), partitions)
     return top.select("rank", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in VISITOR_KEY],
                       F.col("shared").alias("appointments"))
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import shared
 from quarry.operators.ordered import next_match, sessions
 from quarry.operators.shared import shared_counts
 from quarry.plans import access, links, topics
@@ -67,3 +68,15 @@ def test_shared_counts_with_a_large_group(spark, block):
     members = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items], "g int, item int")
     expected = Counter(pair for items in groups.values() for pair in combinations(sorted(items), 2))
     assert {(r.a, r.b): r.shared for r in shared_counts(members, "g", "item", block).collect()} == expected
+
+
+def test_pairs_are_dealt_by_their_number(spark, monkeypatch):
+    # few rows that make many pairs: one page links to 60 others, which a single task would otherwise pair
+    monkeypatch.setattr(shared, "PAIRS_PER_TASK", 100)
+    edges = spark.range(60).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
+    assert shared.pair_partitions(edges, "src") == 60 * 59 // 2 // 100 + 1
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    related = links.related_pages(edges, 60)
+    assert related.count() == 600 and {r.shared for r in related.collect()} == {1}
+    assert len(related.inputFiles()) > 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
