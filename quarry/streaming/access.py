@@ -48,16 +48,18 @@ def _merged(partials: DataFrame, keys) -> DataFrame:
 def access_report_job(lines: DataFrame, out: str):
     """The whole access-log report job over a stream of ``value, arrived_at`` lines.
 
-    Rejected lines go to ``out/rejects``; ``access_report`` reads the current report.
+    Rejected lines go to ``out/rejects``; ``access_report`` reads the current report. A parsed
+    batch is kept for both, of its records only what the statistics need.
     """
     report = VersionedTable(os.path.join(out, "report"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = L.with_record(batch).persist()
+        line = F.struct(*batch.columns)
+        parsed = L.with_record(batch).select(
+            F.when(F.col("record").isNull(), line).alias("reject"), F.col("record.ts"), F.col("record.bytes")).persist()
         try:
-            rejects = parsed.filter(F.col("record").isNull()).drop("record")
-            write_batch(rejects, os.path.join(out, "rejects"), batch_id)
-            records = parsed.filter(F.col("record").isNotNull()).select("record.*")
+            write_batch(parsed.filter(F.col("reject").isNotNull()).select("reject.*"), os.path.join(out, "rejects"), batch_id)
+            records = parsed.filter(F.col("reject").isNull()).select("ts", "bytes")
             windows = L.flatten_window(_partials(records, [L.windowed(records, "100 seconds")]))
             scopes = F.expr("array(struct('window' AS scope, window_start, window_end), struct('total' AS scope, "
                             "CAST(NULL AS TIMESTAMP) AS window_start, CAST(NULL AS TIMESTAMP) AS window_end))")

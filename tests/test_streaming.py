@@ -14,6 +14,7 @@ from quarry.streaming import access as SA
 from quarry.streaming import audit as SU
 from quarry.streaming import topics as ST
 from quarry.streaming.runner import run_available
+from quarry.streaming.tables import write_batch
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -247,3 +248,25 @@ def test_replayed_batch_replaces_its_output(spark, sf001, scratch):
     run_available(SA.access_report_job(stream, out), checkpoint)
     assert os.path.exists(os.path.join(checkpoint, "commits", str(commits[-1])))
     assert_same_rows(SA.access_report(spark, out), SA.ACCESS_REPORT_SQL, sf001)
+
+
+def test_the_report_keeps_little_of_a_batch(spark, scratch, monkeypatch):
+    # made-up access lines with long, differing paths, and one line that is no record
+    line = F.concat(F.lit('10.0.0.1 - - [01/Jan/2024:01:00:00 +0000] "GET /'), *[F.sha2(F.concat("id", F.lit(str(i))), 512) for i in range(4)],
+                    F.lit(' HTTP/1.1" 200 7'))
+    lines = spark.range(5000).select(F.when(F.col("id") == 9, "no record").otherwise(line).alias("value"),
+                                     F.timestamp_seconds(F.col("id")).alias("arrived_at"))
+    lines.write.parquet(os.path.join(scratch, "long.parquet"))
+    kept = []
+
+    def write_and_measure(batch, folder, batch_id):
+        write_batch(batch, folder, batch_id)
+        kept.append(sum(info.memSize() + info.diskSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(SA, "write_batch", write_and_measure)
+    out = os.path.join(scratch, "out")
+    run_available(SA.access_report_job(stream_table(spark, scratch, "long", SA.LINES_SCHEMA), out), os.path.join(scratch, "checkpoint"))
+    assert 0 < max(kept) < 5000 * 100  # a line has over 500 characters
+    assert [r.value for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == ["no record"]
+    assert {(r.scope, r.requests, r.total_bytes) for r in SA.access_report(spark, out).collect()} == {("total", 4999, 34993), ("window", 4999, 34993)}
