@@ -23,6 +23,8 @@ from quarry.sources.work import WorkTables
 ARCS_PER_PARTITION = 4_000_000
 #: A component label is common if more than one in so many nodes bears it; so there are fewer common labels than this.
 COMMON_LABELS = 1000
+#: Largest table that a round of the search for cycles sends to every task, by way of Spark's driver.
+ROUND_BROADCAST_BYTES = 256 * 1024
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[int, DataFrame]:
@@ -259,7 +261,7 @@ def cycle_groups(spark: SparkSession, arcs: DataFrame) -> DataFrame:
     group. Groups lie within one colour, so only arcs within colours, without the groups found, go
     on to the next round. Returns ``page_id``, ``cycle_group`` (the group's smallest id) and ``group_pages``.
     """
-    tables = WorkTables(spark, "link-cycles")
+    tables = WorkTables(spark, "link-cycles", ROUND_BROADCAST_BYTES)
     out = f"{tables.root}/groups"
     empty = spark.createDataFrame([], "page_id BIGINT, cycle_group BIGINT")
     empty.write.parquet(out)
@@ -293,7 +295,7 @@ def cycle_groups(spark: SparkSession, arcs: DataFrame) -> DataFrame:
     larger = found.join(sizes.filter("group_pages > 1"), "cycle_group").select("page_id", "cycle_group", "group_pages")
     alone = (arcs.filter("src = dst").select(F.col("src").alias("page_id")).distinct().join(larger, "page_id", "left_anti")
              .select("page_id", F.col("page_id").alias("cycle_group"), F.lit(1).cast("long").alias("group_pages")))
-    return larger.unionByName(alone)
+    return tables.keep(larger.unionByName(alone))
 
 
 # ---------------------------------------------------------------- queries over stored tables

@@ -155,3 +155,21 @@ def test_cycle_groups(spark, graph):
 def test_cycle_groups_of_small_graphs(spark, pairs):
     arcs = spark.createDataFrame(pairs, "src BIGINT, dst BIGINT")
     assert {tuple(r) for r in G.cycle_groups(spark, arcs).collect()} == plain_cycle_groups(pairs)
+
+
+def test_rounds_of_the_cycle_search_broadcast_little(spark, monkeypatch):
+    writer = type(spark.range(1).write)
+    limits, write = [], writer.parquet
+
+    def noting(self, *args, **options):
+        if "Join" in self._df._jdf.queryExecution().optimizedPlan().toString():
+            limits.append(int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold").rstrip("b")))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", noting)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    pairs = [(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 3), (5, 5)]
+    found = {tuple(r) for r in G.cycle_groups(spark, spark.createDataFrame(pairs, "src BIGINT, dst BIGINT")).collect()}
+    assert found == plain_cycle_groups(pairs)
+    assert limits and max(limits) <= 1_000_000
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
