related_pages: send pages the link lists they stand in, not pairs

Symptom: related_pages shuffled 234 MB for 150,000 pages whose links take 9 MB, and with more tasks it grew further.
Evidence: 90 MB were counts of single pages pairs, of which 98 % occur once, and 119 MB were the same pairs turned around and sent on for the ranking, as a page's pairs lay in all tasks.
Fix: Each page is sent the lists of links it stands in, and its pairs are counted and ranked where they arrive, so only its first ten go on. Pages with over a million pairs are divided among several tasks.
Effect: at 1 GB of input CPU 695 -> 632 s, shuffle 3.10 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.37 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 268 -> 337 MB; at 6 GB of input CPU 3923 -> 3193 s, shuffle 22.75 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 720 -> 656 s, shuffle 3.10 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 337 MB.

@@ -22,13 +22,29 @@ def pair_partitions(members: DataFrame, group: str) -> int:
     return max(members.sparkSession.sparkContext.defaultParallelism, int(pairs // PAIRS_PER_TASK) + 1)
 
 
-def shared_counts(members: DataFrame, group: str, item: str, block: int = BLOCK) -> DataFrame:
+def busy_items(members: DataFrame, group: str, item: str) -> DataFrame:
+    """The items with more pairs than one task should count, and among how many ``parts`` to divide these.
+
+    There is at most one such item for every ``PAIRS_PER_TASK`` pairs.
+    """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    return (members.join(sizes, group).groupBy(item).agg(F.sum("_size").alias("_pairs")).filter(F.col("_pairs") > PAIRS_PER_TASK)
+            .select(item, F.ceil(F.col("_pairs") / PAIRS_PER_TASK).cast("int").alias("parts")))
+
+
+def shared_counts(members: DataFrame, group: str, item: str, block: int = BLOCK, busy: DataFrame | None = None) -> DataFrame:
     """Pairs of different items ``a < b`` that share a group, with the number of groups ``shared``.
 
     ``members`` holds each (group, item) once. A group's items are dealt into blocks, and each two
     blocks of a group meet in a row of their own, so a large group is the work of many tasks. Pairs are
     counted in each task before the shuffle, which so carries a pair once per task at most. Store the
     result, or what is made of it, with ``pair_partitions`` partitions to bound the memory of a task.
+
+    With ``busy``, a stored table of the ``busy_items``, each pair is listed both ways, as (a, b) and
+    (b, a). Each item is then sent the lists it stands in, which take far fewer bytes than their pairs,
+    and its pairs are counted in one task, those of a busy item in several. This suits many items whose
+    pairs seldom repeat. As there are twice as many pairs and a task holds more of each, store the
+    result with four times as many partitions.
     """
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
     blocks = F.ceil(F.col("_size") / block).cast("int")
@@ -39,7 +55,22 @@ def shared_counts(members: DataFrame, group: str, item: str, block: int = BLOCK)
     met = (dealt.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
            .agg(F.sort_array(F.collect_list(F.when(F.col("block") <= F.col("other"), F.col("item")))).alias("left"),
                 F.sort_array(F.collect_list(F.when(F.col("block") > F.col("other"), F.col("item")))).alias("right")))
+    if busy is not None:
+        return _counts_by_item(met, busy.select(F.col(item).alias("a"), "parts"))
     within = F.transform("left", lambda x, i: F.transform(F.slice("left", i + 2, F.size("left")), lambda y: F.struct(x.alias("a"), y.alias("b"))))
     across = F.transform("left", lambda x: F.transform("right", lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))))
     pairs = met.select(F.explode(F.when(F.col("low") == F.col("high"), within).otherwise(across)).alias("row"))
     return pairs.select(F.inline("row")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def _counts_by_item(met: DataFrame, busy: DataFrame) -> DataFrame:
+    """The pairs of blocks that meet (``low``, ``high``, ``left``, ``right``), both ways, counted by their first item."""
+    one_way = F.struct(F.col("left").alias("items"), F.when(F.col("low") == F.col("high"), F.col("left")).otherwise(F.col("right")).alias("others"))
+    other_way = F.struct(F.col("right").alias("items"), F.col("left").alias("others"))  # no items if a block meets itself
+    lists = met.select(F.inline(F.array(one_way, other_way))).select(F.explode("items").alias("a"), "others")
+    parts = F.coalesce("parts", F.lit(1))
+    in_part = F.filter("others", lambda b: F.pmod(F.xxhash64(b), F.col("parts")) == F.col("part"))
+    dealt = (lists.join(busy, "a", "left").select("*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+             .select("a", "part", F.when(F.col("parts").isNull(), F.col("others")).otherwise(in_part).alias("others")))
+    return (dealt.repartition("a", "part").select("a", "part", F.explode("others").alias("b")).filter("a != b")
+            .groupBy("a", "part", "b").agg(F.count(F.lit(1)).alias("shared")).select("a", "b", "shared"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators import adjacency as A
 from quarry.operators.counting import top_k, top_k_per_group
 from quarry.operators.numbering import number_parquet_rows, number_text_lines
-from quarry.operators.shared import pair_partitions, shared_counts
+from quarry.operators.shared import busy_items, pair_partitions, shared_counts
 from quarry.sources.files import id_line, text_scan, write_lines
 from quarry.sources.tables import read_table
 from quarry.sources.work import WorkTables
@@ -126,18 +126,16 @@ def top_linked_pages(edges: DataFrame, titles: DataFrame, node_count: int, k: in
 def related_pages(edges: DataFrame, node_count: int, k: int = 10) -> DataFrame:
     """For each titled page, the k others that most pages link to together with it.
 
-    Every source counts, whatever its number of links. Pairs are counted once and then turned
-    around, so that each page of a pair lists the other. The number of tasks grows with that of the pairs.
+    Every source counts, whatever its number of links. A page's pairs are counted together, so that just
+    its first k are sent on. The number of tasks grows with that of the pairs.
     """
     tables = WorkTables(edges.sparkSession, "related-pages")
     arcs = tables.keep(A.distinct_arcs(edges, node_count))
-    counts = shared_counts(arcs, "src", "dst")
-    both = counts.select(F.inline(F.array(
-        F.struct(F.col("a").alias("page_id"), F.col("b").alias("related_id"), "shared"),
-        F.struct(F.col("b").alias("page_id"), F.col("a").alias("related_id"), "shared"))))
-    top = top_k_per_group(both, ["page_id"], "shared", ["related_id"], k).select("page_id", "rank", "related_id", "shared")
-    related = tables.keep(top, pair_partitions(arcs, "src"))
-    tables.drop(arcs)
+    busy = tables.keep(busy_items(arcs, "src", "dst"))
+    counts = shared_counts(arcs, "src", "dst", busy=busy).select(F.col("a").alias("page_id"), F.col("b").alias("related_id"), "shared")
+    top = top_k_per_group(counts, ["page_id"], "shared", ["related_id"], k).select("page_id", "rank", "related_id", "shared")
+    related = tables.keep(top, 4 * pair_partitions(arcs, "src"))
+    tables.drop(arcs, busy)
     return related
 
 

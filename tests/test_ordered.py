@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import shared
 from quarry.operators.ordered import next_match, sessions
-from quarry.operators.shared import shared_counts
+from quarry.operators.shared import busy_items, shared_counts
 from quarry.plans import access, links, topics
 from quarry.sources.work import WorkTables
 from tests.oracle import assert_same_rows
@@ -70,6 +70,31 @@ def test_shared_counts_with_a_large_group(spark, block):
     assert {(r.a, r.b): r.shared for r in shared_counts(members, "g", "item", block).collect()} == expected
 
 
+@pytest.mark.parametrize("block", [200, 7])
+@pytest.mark.parametrize("pairs_per_task", [50, 1_000_000])
+def test_shared_counts_both_ways(spark, monkeypatch, block, pairs_per_task):
+    monkeypatch.setattr(shared, "PAIRS_PER_TASK", pairs_per_task)
+    draw = random.Random(4)
+    groups = {0: set(range(60))} | {g: {5, *draw.sample(range(80), draw.randint(0, 6))} for g in range(1, 60)}
+    rows = [(g, i) for g, items in groups.items() for i in items] + [(None, 1), (None, 2), (1, None)]
+    members = spark.createDataFrame(rows, "g int, item int")
+    busy = WorkTables(spark, "t").keep(busy_items(members, "g", "item"))
+    parts = {r.item: r.parts for r in busy.collect()}
+    assert parts.get(5, 0) > 5 if pairs_per_task == 50 else not parts
+    once = {(r.a, r.b): r.shared for r in shared_counts(members, "g", "item", block).collect()}
+    both = shared_counts(members, "g", "item", block, busy).collect()
+    assert len(both) == 2 * len(once)
+    assert {(r.a, r.b): r.shared for r in both} == once | {(b, a): n for (a, b), n in once.items()}
+
+
+def test_pairs_of_an_item_are_counted_without_a_shuffle_of_pairs(spark):
+    members = spark.range(100).selectExpr("id % 9 AS g", "id AS item")
+    busy = WorkTables(spark, "t").keep(busy_items(members, "g", "item"))
+    plan = shared_counts(members, "g", "item", busy=busy)._jdf.queryExecution().executedPlan().toString()
+    top = plan[:plan.index("Exchange")]  # printed from the top: what follows the last shuffle
+    assert "Generate explode(others" in top and top.count("HashAggregate") == 2
+
+
 def test_pairs_are_dealt_by_their_number(spark, monkeypatch):
     # few rows that make many pairs: one page links to 60 others, which a single task would otherwise pair
     monkeypatch.setattr(shared, "PAIRS_PER_TASK", 100)
