op8_near_duplicates: compare no pair of texts twice

Symptom: Near-duplicate search shuffled 8.1 times as much for 5 times the documents (192 MB for 0.10 GB, 1547 MB for 0.51 GB).
Evidence: A single new link anywhere started another round over all buckets, and more documents make more rounds. Each round shuffled all texts, and 72 % of its pairs had been compared before.
Fix: Compared pairs are left out, and buckets that hold just such a pair are done. Only buckets of over 200 classes get further rounds, as smaller ones are compared in full at the end anyway. Later rounds fetch only the texts they compare.
Effect: at 0.6 GB of input CPU 518 -> 489 s, shuffle 1.15 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.05 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 3686 -> 2658 s, shuffle 28.89 -> 13.65 GB, spill 0.00 -> 0.00 GB, read 26.04 -> 19.89 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,9 +6,10 @@ evaluations, and the pairs' lower variance sharpens the banding. Documents that
 all three values of any of 21 bands share a bucket.
 
 Documents with equal sets form one class and are compared once. Links are confirmed on the full
-sets. Members of a bucket are first compared with its most central classes, those that share
-buckets with the most others (the original of a group of edited copies is one), and then with
-other centres until a round finds no further link. This joins most of a large group cheaply.
+sets, and no pair is compared twice. Members of a bucket are first compared with its most central
+classes, those that share buckets with the most others (the original of a group of edited copies
+is one), and in a large bucket then with other centres until a round finds no further link. This
+joins most of a large group cheaply.
 What is left in different components of one bucket is compared in full: counts of each set's
 shingles in a few hundred cells give an upper bound of what two sets can have in common, so
 only pairs that can be linked go on to the comparison of their texts. A large bucket is cut into
@@ -18,7 +19,7 @@ blocks for that, which many tasks share.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ CENTRES = 4
 MAX_DIFFERENT = 28
 #: Cells in which a set's shingles are counted, and the largest count of one.
 CELLS, FULL_CELL = 512, 65_535
-#: Members of a bucket that are compared in one block.
+#: Members of a bucket that are compared in one block; only larger buckets are worth several rounds.
 BLOCK = 200
 #: Up to so many candidate keys (16 bytes each) are broadcast to find their texts; more are
 #: joined by a shuffle.
@@ -190,8 +191,7 @@ def _left_over(members: DataFrame, texts: DataFrame, shingle_words: int, percent
     nodes = members.select("node").distinct()
     cells = add_columns(texts.join(nodes, "node"), "text", "cells BINARY", lambda t: _cells(t, shingle_words), ["node"])
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = (members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("size")), "key")
-             .select("key", "node", "component", "n", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")))
+    dealt = members.select("key", "node", "component", "n", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(cells, "node").select(
         "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component",
         "n", "cells")
@@ -199,6 +199,14 @@ def _left_over(members: DataFrame, texts: DataFrame, shingle_words: int, percent
             .mapInArrow(partial(_possible_links, percent=percent), "a BINARY, b BINARY").distinct())
 
 
+def _unsettled(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Key and size of the buckets that may hold further links: of several components, and not just two compared classes."""
+    buckets = members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("a"), F.max("node").alias("b"),
+        F.count(F.lit(1)).alias("size")).filter("low < high")
+    return buckets.join(compared.withColumn("size", F.lit(2)), ["a", "b", "size"], "left_anti").select("key", "size")
+
+
 def _merged(labels: DataFrame, links: DataFrame, tables: WorkTables) -> DataFrame:
     """``labels`` (node, component) with the components joined that new links (a, b) connect."""
     of_a, of_b = (labels.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab")
@@ -243,25 +251,34 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percen
     tables.drop(crowded, shared, wanted)
 
     labels, round_no = tables.keep(texts.select("node", F.col("node").alias("component"))), 0
+    compared: list[DataFrame] = []
 
     def linked(candidates: DataFrame) -> DataFrame:
-        pairs = tables.keep(candidates)
+        """The links among the candidates that no earlier round has compared."""
+        if compared:
+            candidates = candidates.join(reduce(DataFrame.unionByName, compared), ["a", "b"], "left_anti")
+        pairs, needed = tables.keep(candidates), texts
+        if compared:  # the first round needs most texts, the others few
+            ends = tables.keep(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+            needed = tables.keep(texts.join(ends, "node", "left_semi"))
+            tables.drop(ends)
+        compared.append(pairs)
         found = tables.keep(_confirmed(
-            pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"),
+            pairs.join(needed.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"),
             shingle_words, percent))
-        tables.drop(pairs)
+        if needed is not texts:
+            tables.drop(needed)
         return found
 
     while True:
-        found = linked(_candidates(members, round_no, percent))
+        found = linked(_candidates(members.filter(F.col("size") > BLOCK) if round_no else members, round_no, percent))
         if round_no and found.isEmpty():
             break
         round_no += 1
         merged = _merged(labels, found, tables)
-        now = members.drop("component").join(merged, "node")
-        unsettled = tables.keep(now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                                .filter("low < high").select("key"))
+        now = members.drop("component", "size").join(merged, "node")
+        unsettled = tables.keep(_unsettled(now, compared[-1]))
         remaining = tables.keep(now.join(unsettled, "key").withColumn("weight", F.xxhash64("node", F.lit(round_no))))
         tables.drop(labels, found, members, unsettled)
         labels, members = merged, remaining
@@ -272,7 +289,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percen
     groups = tables.keep(classes.select(F.col("node").alias("set_id"))
                          .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
                          .select("set_id", F.coalesce("component", "set_id").alias("group")))
-    tables.drop(texts, classes, members, labels)
+    tables.drop(texts, classes, members, labels, *compared)
     return sketches, groups
 
 

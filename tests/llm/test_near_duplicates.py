@@ -75,6 +75,32 @@ def test_no_link_is_lost_among_many_variants(spark, monkeypatch, block):
     assert got == {i: label.index(label[i]) for i in range(400)}
 
 
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    confirmed, compared = near_duplicates._confirmed, []
+
+    def recorded(pairs, size, percent):
+        compared.append([(bytes(r.a), bytes(r.b)) for r in pairs.select("a", "b").collect()])
+        return confirmed(pairs, size, percent)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", recorded)
+    rng = random.Random(5)
+    variants = []
+    for group in range(12):  # one large group and some small ones, with similarities on both sides of the limit
+        base = [f"g{group}w{i}" for i in range(200)]
+        for _ in range(3 if group else 60):
+            copy = list(base)
+            for at in rng.sample(range(200), 4):
+                copy[at] = f"x{rng.random()}"
+            variants.append((len(variants), " ".join(copy)))
+    _, label = all_pairs(variants, 4)
+    got = {r.doc_id: r.component_id for r in near_duplicate_components(
+        spark.createDataFrame(variants, "doc_id LONG, text STRING"), shingle_words=4).collect()}
+    assert got == {i: label.index(x) for i, x in enumerate(label)}
+    pairs = [pair for some in compared for pair in some]
+    assert len(compared) > 2 and len(set(pairs)) == len(pairs)
+
+
 def test_stage_keeps_one_of_each_group(spark, rows):
     table = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id LONG, text STRING, doc_key STRING")
     kept = drop_near_duplicates(spark, table, "")
